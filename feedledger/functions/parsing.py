@@ -104,6 +104,12 @@ def pacific_to_utc(text: Column) -> Column:
     return instant_at_offset(wall, pacific_offset_minutes(wall.try_cast("timestamp_ntz")))
 
 
+def pacific_instant(local: Column) -> Column:
+    """The UTC instant of a US/Pacific wall time given as ``timestamp_ntz``; null inside the gap."""
+    wall_text = F.date_format(local, "yyyy-MM-dd HH:mm:ss.SSSSSS")
+    return instant_at_offset(wall_text, pacific_offset_minutes(local))
+
+
 def localize_pacific(df, text_column: str, local: str, instant: str, offset: str):
     """Add the wall time, its UTC offset and its UTC instant for a wall-time text column.
 

@@ -13,7 +13,7 @@ stored history in one set-based pass, without loading anything.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from feedledger import spec
@@ -227,3 +227,46 @@ def history_append(
         else:
             store.publish(staging, batch)
     return store.read()
+
+
+def load_samples(
+    store: HistoryStore, samples: DataFrame, order: Column, batch: str, load_order: int | None = None
+) -> dict:
+    """Load typed samples (the eight history columns) as one batch, first write wins.
+
+    Within the batch the first row per key in ``order`` wins; keys already stored are skipped.
+    ``total`` counts the rows, ``inserted`` the new keys and ``skipped`` the rest. A new key
+    with a NaN concentration fails the whole batch, which then stores nothing.
+    """
+    spark = store.spark
+    if store.has_batch(batch):
+        recorded = store.read_counts().first()
+        if recorded is not None:
+            return recorded.asDict()
+    ordered = samples.select(*spec.HISTORY_COLUMNS, order.alias("_source_order"))
+    total = ordered.count()
+    firsts = dedup.first_per_key(ordered, F.col("_source_order")).drop("_source_order")
+    fresh = dedup.new_rows(firsts, store.read())
+    staging = store.stage(batch, None)
+    candidate_dir = f"{staging}/candidates"
+    as_history(fresh).write.parquet(candidate_dir)
+    check = spark.read.parquet(candidate_dir).agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(F.isnan(spec.VALUE)).alias("nan")
+    ).first()
+    n_new, n_nan = int(check["n"]), int(check["nan"])
+    counts = {
+        "load_order": load_order,
+        "file_id": None,
+        "total": total,
+        "errors": 0,
+        "skipped": total - n_new,
+        "rejected": 0,
+    }
+    if n_nan > 0:
+        counts.update(status=spec.STATUS_FAILED, inserted=0)
+    else:
+        counts.update(status=spec.STATUS_LOADED, inserted=n_new)
+        store.fs.delete(f"{staging}/rows")
+        store.fs.rename(candidate_dir, f"{staging}/rows")
+    store.publish(staging, batch, _counts_frame(spark, counts))
+    return counts

@@ -17,6 +17,7 @@ from feedledger.plans import ingest
 from feedledger.session import new_work_dir
 from feedledger.sources import tables
 from feedledger.sources.history import HistoryStore, scan_history
+from feedledger.streaming import ingest_stream
 
 # Report as it stood after this poll (epoch seconds, 2024-07-02 00:00 UTC).
 AS_OF_POLL = 1_719_878_400
@@ -308,3 +309,29 @@ def snapshot_to_digest(spark: SparkSession, folder: str) -> DataFrame:
     digest_path = f"{store.root}/_digest"
     text.write.parquet(digest_path)
     return spark.read.parquet(digest_path)
+
+
+# -- streaming ------------------------------------------------------------------------------
+
+
+def _streamed(spark: SparkSession, folder: str) -> ingest_stream.StreamingIngest:
+    files, recs = _landed(spark, folder)
+    counties, pathogens = _watch(spark, folder)
+    return ingest_stream.run_with_restart(
+        spark, new_work_dir(spark, "ingest-stream"), _history(spark, folder), files, recs, counties, pathogens
+    )
+
+
+def ingest_stream_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream every landed file into the history (stopping and restarting once); the final history."""
+    return _streamed(spark, folder).history()
+
+
+def stream_ingest_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """The per-file counts the streaming ingest wrote, one row per landed file."""
+    return _streamed(spark, folder).counts()
+
+
+def stream_latest_change(spark: SparkSession, folder: str) -> DataFrame:
+    """The report the streaming ingest published after its last micro-batch."""
+    return _streamed(spark, folder).latest_report()
