@@ -129,17 +129,140 @@ def landing_sequence(files: DataFrame) -> list[tuple[int, int]]:
 def backfill_snapshots(store: HistoryStore, files: DataFrame, feed_records: DataFrame) -> DataFrame:
     """Load every landed file in landing order, each against the history the earlier ones left.
 
-    Files already published in ``store`` are not loaded again, so a stopped backfill resumes at
-    the first unpublished file with the same result. Returns the per-file counts table.
+    The outcome of every file is computed set-based, in a few passes over all records rather
+    than one load per file (see :func:`plan_backfill`); each file is then published as its own
+    batch, in landing order. Files already published in ``store`` are left as they are and the
+    rest are computed against the history they left, so a stopped backfill resumes at the first
+    unpublished file with the same result. Returns the per-file counts table.
     """
-    for file_id, load_order in landing_sequence(files):
-        load_file(store, files, feed_records, file_id, load_order)
+    spark = store.spark
+    numbered = with_landing_order(files)
+    published = {int(name[2:]) for name in store.batch_names() if name[2:].isdigit()}
+    pending = numbered.filter(~F.col("file_id").isin(list(published))) if published else numbered
+    if pending.limit(1).count() == 0:
+        return store.read_counts()
+    work = store.staging_dir("backfill")
+    plan_backfill(store, pending, feed_records, work)
+    order = (
+        spark.read.parquet(f"{work}/counts").select("file_id", "load_order").orderBy("load_order")
+    )
+    for row in order.toLocalIterator():
+        file_id = int(row["file_id"])
+        batch_dir = f"{work}/batches/{file_id}"
+        store.fs.mkdirs(batch_dir)
+        for kind in ("rows", "rejects", "counts"):
+            part = f"{work}/{kind}/batch={file_id}"
+            if store.fs.exists(part):
+                store.fs.rename(part, f"{batch_dir}/{kind}")
+        _fill_empty(store, batch_dir)
+        store.publish(batch_dir, str(file_id))
+    store.fs.delete(work)
     return store.read_counts()
 
 
+def _fill_empty(store: HistoryStore, batch_dir: str) -> None:
+    """Give a batch without inserted rows or rejects empty, typed folders for them."""
+    spark = store.spark
+    if not store.fs.exists(f"{batch_dir}/rows"):
+        as_history(spark.createDataFrame([], spec.HISTORY_SCHEMA)).write.parquet(f"{batch_dir}/rows")
+    if not store.fs.exists(f"{batch_dir}/rejects"):
+        spark.createDataFrame([], QUARANTINE_SCHEMA).write.parquet(f"{batch_dir}/rejects")
+
+
+def plan_backfill(store: HistoryStore, numbered: DataFrame, feed_records: DataFrame, work: str) -> None:
+    """Compute a sequential backfill of ``numbered`` files set-based, writing its outputs to ``work``.
+
+    Loading files one by one, a file fails exactly when a key that no earlier *loaded* file
+    stored has a NaN first row in it. Failures only grow as more files fail, so starting from
+    "no file fails" and re-running with the failed files left out reaches the sequential
+    outcome; each round is one first-per-key aggregate and one anti-join over all records, and
+    the number of rounds is the length of the longest failure cascade plus one.
+
+    Writes, partitioned by ``file_id``: ``rows`` (samples to insert), ``rejects`` and ``counts``.
+    """
+    spark = store.spark
+    history_keys = store.read().select(*spec.KEY)
+    file_ids = numbered.select("file_id")
+    its_records = join_small(feed_records, file_ids, "file_id", "left_semi")
+    classified = records.classify_records(numbered, its_records)
+    by_file = F.col("file_id").alias("batch")
+    records.quarantine_rejects(classified).select("*", by_file).write.partitionBy("batch").parquet(
+        f"{work}/rejects"
+    )
+    valid_path = f"{work}/valid"
+    orders = numbered.select("file_id", "load_order")
+    join_small(records.stamp_poll_time(classified), orders, "file_id").write.parquet(valid_path)
+    valid = spark.read.parquet(valid_path)
+    packed = dedup.packed_order_fits(its_records, numbered.count())
+
+    failed: list[int] = []
+    while True:
+        candidates = valid.filter(~F.col("file_id").isin(failed)) if failed else valid
+        firsts = dedup.first_per_key(candidates, dedup.batch_order(packed))
+        fresh = firsts.join(history_keys, spec.KEY, "left_anti")
+        newly = [int(r[0]) for r in fresh.filter(F.isnan(spec.VALUE)).select("file_id").distinct().collect()]
+        if not newly:
+            break
+        failed.extend(newly)
+
+    fresh.select(by_file, *spec.HISTORY_COLUMNS).write.partitionBy("batch").parquet(f"{work}/rows")
+    inserted = (
+        spark.read.parquet(f"{work}/rows")
+        .groupBy(F.col("batch").cast("long").alias("file_id"))
+        .agg(F.count(F.lit(1)).alias("n_new"))
+    )
+
+    # Keys a failed file would have added: not stored before it and first loaded (if at all) after it.
+    failed_new = None
+    if failed:
+        failed_keys = valid.filter(F.col("file_id").isin(failed)).select("file_id", "load_order", *spec.KEY).distinct()
+        failed_keys = failed_keys.join(history_keys, spec.KEY, "left_anti")
+        loaded_first = firsts.select(*spec.KEY, F.col("load_order").alias("loaded_order"))
+        failed_new = (
+            failed_keys.join(loaded_first, spec.KEY, "left")
+            .filter(F.col("loaded_order").isNull() | (F.col("loaded_order") > F.col("load_order")))
+            .groupBy("file_id")
+            .agg(F.count(F.lit(1)).alias("n_new"))
+        )
+        inserted = inserted.unionByName(failed_new)
+
+    layout = records.file_layouts(numbered).select("file_id", "ok")
+    per_file = classified.groupBy("file_id").agg(
+        F.count_if(F.col("reject_reason").isNull()).alias("total"),
+        F.count_if(F.col("reject_reason").isNotNull()).alias("rejected"),
+    )
+    status = (
+        F.when(~F.col("ok"), F.lit(spec.STATUS_HEADER_ERROR))
+        .when(F.col("file_id").isin(failed) if failed else F.lit(False), F.lit(spec.STATUS_FAILED))
+        .otherwise(F.lit(spec.STATUS_LOADED))
+    )
+    total = F.coalesce(F.col("total"), F.lit(0)).cast("long")
+    n_new = F.coalesce(F.col("n_new"), F.lit(0)).cast("long")
+    counts = (
+        numbered.select("file_id", "load_order")
+        .join(layout, "file_id", "left")
+        .join(per_file, "file_id", "left")
+        .join(inserted, "file_id", "left")
+        .select(
+            "file_id",
+            F.col("load_order").cast("long"),
+            status.alias("status"),
+            total.alias("total"),
+            F.lit(0).cast("long").alias("errors"),
+            (total - n_new).alias("skipped"),
+            F.when(status == spec.STATUS_LOADED, n_new).otherwise(F.lit(0).cast("long")).alias("inserted"),
+            F.coalesce(F.col("rejected"), F.lit(0)).cast("long").alias("rejected"),
+        )
+    )
+    counts = counts.select(
+        "file_id", *[F.col(f.name).cast(f.dataType) for f in spec.COUNTS_SCHEMA if f.name != "file_id"]
+    )
+    counts.select("*", by_file).write.partitionBy("batch").parquet(f"{work}/counts")
+
+
 def quarantined(store: HistoryStore) -> DataFrame:
     """Every record quarantined by the loads published in ``store``."""
-    parts = store._read_parts("rejects", QUARANTINE_SCHEMA)
+    parts = store.read_parts("rejects", QUARANTINE_SCHEMA)
     if parts is None:
         return store.spark.createDataFrame([], QUARANTINE_SCHEMA)
     return parts

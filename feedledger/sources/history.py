@@ -77,7 +77,7 @@ class HistoryStore:
         return self.fs.exists(f"{self._gen_dir(self.current_generation())}/b-{batch}")
 
     # -- reading --------------------------------------------------------------------------
-    def _read_parts(self, kind: str, schema) -> DataFrame | None:
+    def read_parts(self, kind: str, schema) -> DataFrame | None:
         gen = self.current_generation()
         gen_dir = self._gen_dir(gen)
         paths = [f"{gen_dir}/{b}/{kind}" for b in self.batch_names()]
@@ -91,7 +91,7 @@ class HistoryStore:
         parts = []
         if self.current_generation() == 0 and self.base is not None:
             parts.append(as_history(self.base))
-        stored = self._read_parts("rows", spec.HISTORY_SCHEMA)
+        stored = self.read_parts("rows", spec.HISTORY_SCHEMA)
         if stored is not None:
             parts.append(stored)
         if not parts:
@@ -102,18 +102,18 @@ class HistoryStore:
         return out
 
     def read_counts(self) -> DataFrame:
-        counts = self._read_parts("counts", spec.COUNTS_SCHEMA)
+        counts = self.read_parts("counts", spec.COUNTS_SCHEMA)
         if counts is None:
             return self.spark.createDataFrame([], spec.COUNTS_SCHEMA)
         return counts
 
     # -- writing --------------------------------------------------------------------------
-    def _staging(self, batch: str) -> str:
+    def staging_dir(self, batch: str) -> str:
         return f"{self.root}/_staging/{batch}-{uuid.uuid4().hex[:12]}"
 
     def stage(self, batch: str, rows: DataFrame | None) -> str:
         """Write a batch's rows to a fresh staging folder and return it (not yet visible)."""
-        staging = self._staging(batch)
+        staging = self.staging_dir(batch)
         frame = as_history(rows) if rows is not None else empty_history(self.spark)
         frame.write.parquet(f"{staging}/rows")
         return staging
@@ -155,7 +155,7 @@ class HistoryStore:
         n_rows = rows.count()
         n_files = max(1, -(-n_rows // rows_per_file))
         new_gen = self.current_generation() + 1
-        staging = self._staging("compacted")
+        staging = self.staging_dir("compacted")
         (
             rows.repartitionByRange(n_files, spec.POLL, spec.COUNTY)
             .sortWithinPartitions(spec.POLL, *spec.SERIES)
