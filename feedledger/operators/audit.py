@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from feedledger import spec
 from feedledger.functions import csv_text
 from feedledger.operators import dedup
-from feedledger.session import join_small
+from feedledger.session import join_small, materialize_small
 
 
 def check_constraints(history: DataFrame) -> DataFrame:
@@ -153,11 +153,11 @@ def snapshot_diff(files: DataFrame, firsts_per_file: DataFrame) -> DataFrame:
     one full outer join on (file, key) compares every consecutive pair at once.
     """
     compared_ids = firsts_per_file.select("file_id").distinct()
-    compared = join_small(files.select("file_id", "feed_id", "landed_at"), compared_ids, "file_id", "left_semi")
+    compared = files.select("file_id", "feed_id", "landed_at").join(compared_ids, "file_id", "left_semi")
     chained = compared.select(
         "file_id", "feed_id", F.lag("file_id").over(_feed_window()).alias("previous_file_id")
     )
-    pairs = chained.filter(F.col("previous_file_id").isNotNull())
+    pairs = materialize_small(chained.filter(F.col("previous_file_id").isNotNull()))
     current = firsts_per_file.select("file_id", *spec.KEY, F.col(spec.VALUE).alias("v_now"))
     previous = join_small(
         firsts_per_file.select(F.col("file_id").alias("previous_file_id"), *spec.KEY, F.col(spec.VALUE).alias("v_before")),
@@ -249,9 +249,11 @@ def duplicate_files(files: DataFrame, feed_records: DataFrame) -> DataFrame:
         F.coalesce("h2", F.lit(0)).alias("h2"),
     )
     group = Window.partitionBy("header", "n_records", "h1", "h2").orderBy("landed_at", "file_id")
-    candidates = described.select(
-        "file_id", "n_records", F.first("file_id").over(group).alias("original_file_id")
-    ).filter(F.col("file_id") != F.col("original_file_id"))
+    candidates = materialize_small(
+        described.select(
+            "file_id", "n_records", F.first("file_id").over(group).alias("original_file_id")
+        ).filter(F.col("file_id") != F.col("original_file_id"))
+    )
     copy_records = join_small(
         feed_records.select("file_id", "record_no", "record"), candidates.select("file_id", "original_file_id"), "file_id"
     )

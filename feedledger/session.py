@@ -64,6 +64,16 @@ def join_small(
     return big.join(small, on, how)
 
 
+def materialize_small(df: DataFrame) -> DataFrame:
+    """Compute a small derived frame once and cut its lineage (reliable checkpoint).
+
+    Used for file-level frames (one row per landed file) that are derived from a pass over
+    all records and then both size-checked and joined; without it each use re-runs that pass.
+    """
+    work_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def with_landing_order(files: DataFrame) -> DataFrame:
     """Number landed files 1, 2, ... by ``landed_at``, then ``file_id``: column ``load_order``.
 
@@ -73,5 +83,5 @@ def with_landing_order(files: DataFrame) -> DataFrame:
     keyed = files.select("file_id", "landed_at").orderBy("landed_at", "file_id")
     spark = files.sparkSession
     numbered = keyed.rdd.zipWithIndex().map(lambda pair: (pair[0][0], pair[1] + 1))
-    order = spark.createDataFrame(numbered, "file_id long, load_order long")
+    order = materialize_small(spark.createDataFrame(numbered, "file_id long, load_order long"))
     return join_small(files, order, "file_id")
