@@ -26,7 +26,7 @@ PACIFIC_DAYLIGHT_MINUTES = -420
 
 def parse_date(text: Column) -> Column:
     """A calendar date from ``YYYY-M-D`` text (one or two digits for month and day), else null."""
-    return F.when(text.rlike(DATE_SHAPE), F.try_to_date(text, "yyyy-M-d"))
+    return F.when(text.rlike(DATE_SHAPE), text.try_cast("date"))
 
 
 def parse_double(text: Column) -> Column:
@@ -58,9 +58,9 @@ def parse_local_time(text: Column) -> Column:
     return local_time_text(text).try_cast("timestamp_ntz")
 
 
-def _nth_sunday_on_or_after(first_day: Column, weeks_after: int) -> Column:
-    first_sunday = F.next_day(F.date_sub(first_day, 1), "Sun")
-    return F.date_add(first_sunday, 7 * weeks_after)
+def _first_sunday_on_or_after(day: Column) -> Column:
+    # dayofweek: 1 = Sunday ... 7 = Saturday.
+    return F.date_add(day, F.pmod(F.lit(8) - F.dayofweek(day), F.lit(7)))
 
 
 def pacific_offset_minutes(local: Column) -> Column:
@@ -74,8 +74,8 @@ def pacific_offset_minutes(local: Column) -> Column:
     day = F.to_date(local)
     hour = F.hour(local)
     year = F.year(local)
-    spring = _nth_sunday_on_or_after(F.make_date(year, F.lit(3), F.lit(1)), 1)
-    autumn = _nth_sunday_on_or_after(F.make_date(year, F.lit(11), F.lit(1)), 0)
+    spring = F.date_add(_first_sunday_on_or_after(F.make_date(year, F.lit(3), F.lit(1))), 7)
+    autumn = _first_sunday_on_or_after(F.make_date(year, F.lit(11), F.lit(1)))
     in_gap = (day == spring) & (hour == 2)
     after_spring = (day > spring) | ((day == spring) & (hour >= 3))
     before_autumn = (day < autumn) | ((day == autumn) & (hour < 1))
@@ -86,28 +86,24 @@ def pacific_offset_minutes(local: Column) -> Column:
     )
 
 
-def instant_at_offset(wall_text: Column, offset_minutes: Column) -> Column:
-    """The instant of a canonical wall-time text at a UTC offset of -7 or -8 hours.
-
-    The offset is written into the text, so the result never depends on the session zone.
-    """
-    suffix = (
-        F.when(offset_minutes == PACIFIC_DAYLIGHT_MINUTES, F.lit("-07:00"))
-        .when(offset_minutes == PACIFIC_STANDARD_MINUTES, F.lit("-08:00"))
-    )
-    return F.concat(wall_text, suffix).try_cast("timestamp")
+def wall_micros(local: Column) -> Column:
+    """Microseconds from 1970-01-01 00:00 to a wall time, both without zone: no session zone."""
+    return F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), local)
 
 
-def pacific_to_utc(text: Column) -> Column:
-    """The UTC instant a US/Pacific wall-time text names; null if malformed or inside the gap."""
-    wall = local_time_text(text)
-    return instant_at_offset(wall, pacific_offset_minutes(wall.try_cast("timestamp_ntz")))
+def instant_at_offset(local: Column, offset_minutes: Column) -> Column:
+    """The instant of a wall time (``timestamp_ntz``) at a UTC offset given in minutes."""
+    return F.timestamp_micros(wall_micros(local) - offset_minutes.cast("long") * 60_000_000)
 
 
 def pacific_instant(local: Column) -> Column:
     """The UTC instant of a US/Pacific wall time given as ``timestamp_ntz``; null inside the gap."""
-    wall_text = F.date_format(local, "yyyy-MM-dd HH:mm:ss.SSSSSS")
-    return instant_at_offset(wall_text, pacific_offset_minutes(local))
+    return instant_at_offset(local, pacific_offset_minutes(local))
+
+
+def pacific_to_utc(text: Column) -> Column:
+    """The UTC instant a US/Pacific wall-time text names; null if malformed or inside the gap."""
+    return pacific_instant(parse_local_time(text))
 
 
 def localize_pacific(df, text_column: str, local: str, instant: str, offset: str):
@@ -115,8 +111,6 @@ def localize_pacific(df, text_column: str, local: str, instant: str, offset: str
 
     Each step is its own projection, so every expression is evaluated once per row.
     """
-    staged = df.withColumn("_wall_text", local_time_text(F.col(text_column)))
-    staged = staged.withColumn(local, F.col("_wall_text").try_cast("timestamp_ntz"))
+    staged = df.withColumn(local, parse_local_time(F.col(text_column)))
     staged = staged.withColumn(offset, pacific_offset_minutes(F.col(local)))
-    staged = staged.withColumn(instant, instant_at_offset(F.col("_wall_text"), F.col(offset)))
-    return staged.drop("_wall_text")
+    return staged.withColumn(instant, instant_at_offset(F.col(local), F.col(offset)))

@@ -59,7 +59,7 @@ def first_in_file(samples: DataFrame) -> DataFrame:
 
 def new_rows(batch: DataFrame, history: DataFrame) -> DataFrame:
     """Batch rows whose five-column key is not stored; stored keys drop whatever their values."""
-    return batch.join(history.select(*spec.KEY), spec.KEY, "left_anti")
+    return batch.join(history.select(*spec.KEY), spec.KEY, "left_anti").select(*batch.columns)
 
 
 def already_stored(samples: DataFrame, history: DataFrame) -> DataFrame:
