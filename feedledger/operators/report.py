@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from feedledger import spec
 from feedledger.functions.render import plain_number
-from feedledger.session import BROADCAST_MAX_ROWS, is_small
+from feedledger.session import BROADCAST_MAX_ROWS, is_small, join_small, materialize_small, work_root
 
 # Watch lists up to this size are inlined as IN-lists, so the filter reaches the Parquet scan.
 INLINE_WATCH_MAX = 10_000
@@ -62,22 +62,60 @@ def watch_filter(history: DataFrame, counties: DataFrame, pathogens: DataFrame)
     return kept.join(pathogens.select(spec.PATHOGEN).distinct(), spec.PATHOGEN, "left_semi")
 
 
-def rank_recent(history: DataFrame, series: list[str] = spec.SERIES) -> DataFrame:
-    """Every stored sample with ``row_num``, its 1-based rank in its series, newest first."""
-    window = Window.partitionBy(*series).orderBy(*_rank_order())
-    return history.select(
-        *spec.KEY, spec.VALUE, F.row_number().over(window).cast("int").alias("row_num")
+def rank_recent(history: DataFrame, series: list[str] = spec.SERIES, partitions: int | None = None) -> DataFrame:
+    """Every stored sample with ``row_num``, its 1-based rank in its series, newest first.
+
+    A window over whole series would sort each series in one task, so one series holding a
+    large share of the history would stall. Instead the history is range-partitioned on
+    (series, rank order), which splits a large series over many partitions; each row's number
+    is its position in its sorted partition, plus the rows of its series in earlier partitions
+    (from a small per-partition count table).
+    """
+    spark = history.sparkSession
+    n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    order = [F.col(c) for c in series] + _rank_order()
+    # Row ids depend on where each row was placed, so the placement is checkpointed once and
+    # both the counts and the numbering read that same copy (a recomputation after a lost
+    # executor could place rows differently).
+    work_root(spark)
+    placed = (
+        history.select(*spec.KEY, spec.VALUE)
+        .repartitionByRange(n_parts, *order)
+        .sortWithinPartitions(*order)
+        .withColumn("_id", F.monotonically_increasing_id())
+        .withColumn("_part", F.shiftright(F.col("_id"), 33))
+        .checkpoint(eager=True)
     )
+    per_part = placed.groupBy("_part", *series).agg(
+        F.min("_id").alias("_start"), F.count(F.lit(1)).alias("_n")
+    )
+    earlier = Window.partitionBy(*series).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = materialize_small(
+        per_part.select(
+            "_part", *series, "_start", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before")
+        )
+    )
+    numbered = join_small(placed, offsets, ["_part", *series])
+    row_num = F.col("_before") + F.col("_id") - F.col("_start") + 1
+    return numbered.select(*spec.KEY, spec.VALUE, row_num.cast("int").alias("row_num"))
+
+
+def _top_ranked(history: DataFrame, n: int, series: list[str]) -> DataFrame:
+    # row_number() <= n over a series window plans as WindowGroupLimit: at most n rows per
+    # series and partition cross the shuffle, however large the series.
+    window = Window.partitionBy(*series).orderBy(*_rank_order())
+    ranked = history.select(*spec.KEY, spec.VALUE, F.row_number().over(window).cast("int").alias("row_num"))
+    return ranked.filter(F.col("row_num") <= n)
 
 
 def latest_n(history: DataFrame, n: int = 2, series: list[str] = spec.SERIES) -> DataFrame:
     """The newest ``n`` samples of every series (all of them when it has fewer)."""
-    return rank_recent(history, series).filter(F.col("row_num") <= n)
+    return _top_ranked(history, n, series)
 
 
 def pair_previous(history: DataFrame, series: list[str] = spec.SERIES) -> DataFrame:
     """Each series' newest sample beside its second newest (nulls when there is only one)."""
-    top = latest_n(history, 2, series)
+    top = _top_ranked(history, 2, series)
 
     def pick(rank: int, column: str) -> Column:
         # Exactly one row of a series has each rank, so max() just picks that row's value.
