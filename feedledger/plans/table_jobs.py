@@ -157,7 +157,8 @@ def revised_values(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def snapshot_diff(spark: SparkSession, folder: str) -> DataFrame:
-    return audit.snapshot_diff(tables.feed_files(spark, folder), _firsts_per_file(spark, folder))
+    stamped = records.stamp_poll_time(_classified(spark, folder))
+    return audit.snapshot_diff(tables.feed_files(spark, folder), dedup.first_in_file(stamped), stamped)
 
 
 def late_rows(spark: SparkSession, folder: str) -> DataFrame:
