@@ -223,17 +223,22 @@ def drop_invalid(classified: DataFrame) -> DataFrame:
     )
 
 
-def stamp_poll_time(classified: DataFrame) -> DataFrame:
-    """Valid records as samples, each carrying the poll time of the file it came from."""
-    return classified.filter(F.col("reject_reason").isNull()).select(
-        "file_id",
-        "record_no",
-        spec.DATE,
+def sample_columns() -> list[Column]:
+    """The columns of a sample taken from a classified record, poll time included."""
+    return [
+        F.col("file_id"),
+        F.col("record_no"),
+        F.col(spec.DATE),
         *[F.col(_TEXT[c]).alias(c) for c in spec.TEXT_KEY_PARTS],
-        spec.VALUE,
-        spec.UPDATED,
+        F.col(spec.VALUE),
+        F.col(spec.UPDATED),
         F.col(spec.POLL).cast("long").alias(spec.POLL),
-    )
+    ]
+
+
+def stamp_poll_time(classified: DataFrame) -> DataFrame:
+    """Valid records as samples, each carrying the poll time of the file it came from."""
+    return classified.filter(F.col("reject_reason").isNull()).select(*sample_columns())
 
 
 def quarantine_rejects(classified: DataFrame) -> DataFrame:

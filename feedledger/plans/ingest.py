@@ -55,12 +55,24 @@ def load_file(
     layout = records.file_layouts(one_file).select("ok").first()
     header_ok = bool(layout["ok"]) if layout is not None else False
 
+    # One pass over the file's records: valid samples and rejects land in two partitions of a
+    # staged table; counts, quarantine and deduplication then read those files.
     staging = store.stage(batch, None)
-    records.quarantine_rejects(classified).write.parquet(f"{staging}/rejects")
-    tallies = (
-        spark.read.parquet(f"{staging}/rejects").agg(F.count(F.lit(1)).alias("rejected")).first()
-    )
-    rejected = int(tallies["rejected"])
+    split_dir = f"{staging}/_classified"
+    valid_flag = F.col("reject_reason").isNull()
+    stamped_columns = records.stamp_poll_time(classified).columns
+    classified.select(
+        *records.sample_columns(),
+        F.when(~valid_flag, F.col("record")).alias("record"),
+        "reject_reason",
+        valid_flag.alias("valid"),
+    ).write.partitionBy("valid").parquet(split_dir)
+    rejects_dir = f"{staging}/rejects"
+    if store.fs.exists(f"{split_dir}/valid=false"):
+        store.fs.rename(f"{split_dir}/valid=false", rejects_dir)
+    else:
+        spark.createDataFrame([], QUARANTINE_SCHEMA).write.parquet(rejects_dir)
+    rejected = spark.read.schema(QUARANTINE_SCHEMA).parquet(rejects_dir).count()
     counts = {
         "load_order": load_order,
         "file_id": file_id,
@@ -69,10 +81,15 @@ def load_file(
     }
     if not header_ok:
         counts.update(status=spec.STATUS_HEADER_ERROR, total=0, skipped=0, inserted=0)
+        store.fs.delete(split_dir)
         store.publish(staging, batch, _counts_frame(spark, counts))
         return counts
 
-    stamped = records.stamp_poll_time(classified)
+    valid_dir = f"{split_dir}/valid=true"
+    if store.fs.exists(valid_dir):
+        stamped = spark.read.parquet(valid_dir).select(*stamped_columns)
+    else:
+        stamped = records.stamp_poll_time(classified).limit(0)
     total = stamped.count()
     firsts = dedup.first_in_file(stamped)
     fresh = dedup.new_rows(firsts, store.read())
@@ -84,14 +101,15 @@ def load_file(
     ).first()
     n_new, n_nan = int(check["n"]), int(check["nan"])
     counts.update(total=total, skipped=total - n_new)
+    store.fs.delete(f"{staging}/rows")
     if n_nan > 0:
         counts.update(status=spec.STATUS_FAILED, inserted=0)
-        store.fs.delete(f"{staging}/rows")
         as_history(staged.limit(0)).write.parquet(f"{staging}/rows")
+        store.fs.delete(candidate_dir)
     else:
         counts.update(status=spec.STATUS_LOADED, inserted=n_new)
-        store.fs.delete(f"{staging}/rows")
         store.fs.rename(candidate_dir, f"{staging}/rows")
+    store.fs.delete(split_dir)
     store.publish(staging, batch, _counts_frame(spark, counts))
     return counts
 
