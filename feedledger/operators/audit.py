@@ -45,6 +45,12 @@ def check_constraints(history: DataFrame) -> DataFrame:
     return checks.select("check_name", "violations", (F.col("violations") == 0).alias("passed"))
 
 
+def failed_checks(rows: DataFrame, skip: tuple[str, ...] = ()) -> list[str]:
+    """Names of the history checks that ``rows`` violate (ten rows are gathered, no more)."""
+    checks = check_constraints(rows).filter(~F.col("passed"))
+    return [r["check_name"] for r in checks.collect() if r["check_name"] not in skip]
+
+
 def recent_rows(history: DataFrame, since_poll: int, since_updated_epoch_seconds: int) -> DataFrame:
     """Stored rows polled or published at or after the given instants (bounds inclusive)."""
     since_updated = F.timestamp_seconds(F.lit(since_updated_epoch_seconds))

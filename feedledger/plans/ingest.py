@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from feedledger import spec
-from feedledger.operators import dedup, records
+from feedledger.operators import audit, dedup, records
 from feedledger.session import join_small, with_landing_order
 from feedledger.sources.history import HistoryStore, as_history
 
@@ -100,6 +100,7 @@ def load_file(
         F.count(F.lit(1)).alias("n"), F.count_if(F.isnan(spec.VALUE)).alias("nan")
     ).first()
     n_new, n_nan = int(check["n"]), int(check["nan"])
+    _require_storable(store, staged, staging)
     counts.update(total=total, skipped=total - n_new)
     store.fs.delete(f"{staging}/rows")
     if n_nan > 0:
@@ -114,6 +115,17 @@ def load_file(
     return counts
 
 
+def _require_storable(store: HistoryStore, staged: DataFrame, staging: str) -> None:
+    """Abort the load, publishing nothing, when staged rows break a history constraint.
+
+    A NaN concentration is not checked here: it fails the load with status ``failed``.
+    """
+    broken = audit.failed_checks(staged, skip=("nan_concentration",))
+    if broken:
+        store.discard(staging)
+        raise ValueError(f"load aborted, staged rows fail history checks: {', '.join(broken)}")
+
+
 def first_file(files: DataFrame, last: bool = False) -> tuple[int, int]:
     """The ``(file_id, load_order)`` of the first (or last) landed file."""
     ordered = with_landing_order(files).select("file_id", "load_order")
@@ -395,6 +407,7 @@ def load_samples(
         F.count(F.lit(1)).alias("n"), F.count_if(F.isnan(spec.VALUE)).alias("nan")
     ).first()
     n_new, n_nan = int(check["n"]), int(check["nan"])
+    _require_storable(store, spark.read.parquet(candidate_dir), staging)
     counts = {
         "load_order": load_order,
         "file_id": None,

@@ -204,3 +204,13 @@ def test_compaction_keeps_rows_and_replaces_layout_at_once(spark, scratch):
     store.compact()
     assert sorted(tuple(r) for r in store.read().collect()) == before
     assert store.current_generation() == 2
+
+
+def test_a_load_breaking_a_constraint_publishes_nothing(spark, scratch):
+    store = HistoryStore(spark, f"{scratch}/history")
+    row = (dt.date(2024, 1, 1), "s", "King", "RSV", "N", 1.0, dt.datetime(2024, 1, 2), 5)
+    twice = spark.createDataFrame([row, row], spec.HISTORY_SCHEMA)
+    staging = store.stage("bad", twice)
+    with pytest.raises(ValueError, match="duplicate_key"):
+        ingest._require_storable(store, spark.read.parquet(f"{staging}/rows"), staging)
+    assert store.read().count() == 0 and not store.has_batch("bad")
