@@ -68,7 +68,7 @@ def test_pacific_field_cases(spark):
     assert got == expected
 
 
-def _reference_instant(wall: dt.datetime):
+def _zone_database_instant(wall: dt.datetime):
     """Brute force with the IANA zone: later instant when ambiguous, None in the gap."""
     zone = zoneinfo.ZoneInfo("America/Los_Angeles")
     later = wall.replace(tzinfo=zone, fold=1)
@@ -92,7 +92,7 @@ near_changes = st.builds(
 def test_pacific_matches_zone_database(spark, values):
     df = spark.createDataFrame([(v,) for v in values], "t timestamp_ntz")
     got = [r[0] for r in df.select(parsing.pacific_instant(F.col("t"))).collect()]
-    assert got == [_reference_instant(v) for v in values]
+    assert got == [_zone_database_instant(v) for v in values]
 
 
 def test_csv_fields_follow_rfc4180(spark):
