@@ -216,19 +216,42 @@ def plan_backfill(store: HistoryStore, numbered: DataFrame, feed_records: DataFr
     its_records = join_small(feed_records, file_ids, "file_id", "left_semi")
     classified = records.classify_records(numbered, its_records)
     by_file = F.col("file_id").alias("batch")
-    records.quarantine_rejects(classified).select("*", by_file).write.partitionBy("batch").parquet(
-        f"{work}/rejects"
+    # One pass over the records: valid samples and rejects are staged side by side.
+    split_dir = f"{work}/_classified"
+    classified.select(
+        *records.sample_columns(),
+        F.when(F.col("reject_reason").isNotNull(), F.col("record")).alias("record"),
+        "reject_reason",
+        F.col("reject_reason").isNull().alias("valid"),
+    ).write.partitionBy("valid").parquet(split_dir)
+    sample_names = [c for c in records.stamp_poll_time(classified).columns]
+    staged_valid = (
+        spark.read.parquet(f"{split_dir}/valid=true").select(*sample_names)
+        if store.fs.exists(f"{split_dir}/valid=true")
+        else records.stamp_poll_time(classified).limit(0)
+    )
+    staged_rejects = (
+        spark.read.parquet(f"{split_dir}/valid=false").select("file_id", "record_no", "record", "reject_reason")
+        if store.fs.exists(f"{split_dir}/valid=false")
+        else spark.createDataFrame([], QUARANTINE_SCHEMA)
     )
+    staged_rejects.select("*", by_file).write.partitionBy("batch").parquet(f"{work}/rejects")
     valid_path = f"{work}/valid"
     orders = numbered.select("file_id", "load_order")
-    join_small(records.stamp_poll_time(classified), orders, "file_id").write.parquet(valid_path)
+    join_small(staged_valid, orders, "file_id").write.parquet(valid_path)
     valid = spark.read.parquet(valid_path)
     packed = dedup.packed_order_fits(its_records, numbered.count())
 
     failed: list[int] = []
+    round_no = 0
     while True:
+        round_no += 1
         candidates = valid.filter(~F.col("file_id").isin(failed)) if failed else valid
-        firsts = dedup.first_per_key(candidates, dedup.batch_order(packed))
+        # Each round's first rows per key are written once; the NaN check, the final rows and
+        # the counts of failed files all read that copy instead of re-aggregating.
+        firsts_path = f"{work}/firsts-{round_no}"
+        dedup.first_per_key(candidates, dedup.batch_order(packed)).write.parquet(firsts_path)
+        firsts = spark.read.parquet(firsts_path)
         fresh = firsts.join(history_keys, spec.KEY, "left_anti")
         newly = [int(r[0]) for r in fresh.filter(F.isnan(spec.VALUE)).select("file_id").distinct().collect()]
         if not newly:
@@ -257,9 +280,9 @@ def plan_backfill(store: HistoryStore, numbered: DataFrame, feed_records: DataFr
         inserted = inserted.unionByName(failed_new)
 
     layout = records.file_layouts(numbered).select("file_id", "ok")
-    per_file = classified.groupBy("file_id").agg(
-        F.count_if(F.col("reject_reason").isNull()).alias("total"),
-        F.count_if(F.col("reject_reason").isNotNull()).alias("rejected"),
+    per_file = (
+        valid.groupBy("file_id").agg(F.count(F.lit(1)).alias("total"))
+        .join(staged_rejects.groupBy("file_id").agg(F.count(F.lit(1)).alias("rejected")), "file_id", "full_outer")
     )
     status = (
         F.when(~F.col("ok"), F.lit(spec.STATUS_HEADER_ERROR))
@@ -288,6 +311,10 @@ def plan_backfill(store: HistoryStore, numbered: DataFrame, feed_records: DataFr
         "file_id", *[F.col(f.name).cast(f.dataType) for f in spec.COUNTS_SCHEMA if f.name != "file_id"]
     )
     counts.select("*", by_file).write.partitionBy("batch").parquet(f"{work}/counts")
+    store.fs.delete(split_dir)
+    store.fs.delete(valid_path)
+    for done in range(1, round_no + 1):
+        store.fs.delete(f"{work}/firsts-{done}")
 
 
 def quarantined(store: HistoryStore) -> DataFrame:
@@ -301,9 +328,9 @@ def quarantined(store: HistoryStore) -> DataFrame:
 def ingest_counts(files: DataFrame, feed_records: DataFrame, history: DataFrame) -> DataFrame:
     """Counts of every file's load taken alone against ``history``, in one set-based pass."""
     classified = records.classify_records(files, feed_records)
-    per_file = classified.groupBy("file_id").agg(
-        F.count_if(F.col("reject_reason").isNull()).alias("total"),
-        F.count_if(F.col("reject_reason").isNotNull()).alias("rejected"),
+    per_file = (
+        valid.groupBy("file_id").agg(F.count(F.lit(1)).alias("total"))
+        .join(staged_rejects.groupBy("file_id").agg(F.count(F.lit(1)).alias("rejected")), "file_id", "full_outer")
     )
     valid_keys = (
         records.stamp_poll_time(classified).select("file_id", *spec.KEY).distinct()
