@@ -248,8 +248,11 @@ def quarantine_rejects(classified: DataFrame) -> DataFrame:
     )
 
 
-def file_update_times(classified: DataFrame) -> DataFrame:
-    """Per file with a good header: the update text most records carry and how many differ."""
+def file_update_times(files: DataFrame, classified: DataFrame) -> DataFrame:
+    """Per file with a good header: the update text most records carry and how many differ.
+
+    A good file without well-formed records still gets a row, with no text and zero counts.
+    """
     bound = classified.filter(F.col("header_ok") & ~F.col("ragged")).select(
         "file_id", F.col(_TEXT[spec.UPDATED]).alias("update_text")
     )
@@ -259,12 +262,14 @@ def file_update_times(classified: DataFrame) -> DataFrame:
         F.max("n").alias("n_main"),
         F.sum("n").alias("n_all"),
     )
-    resolved = parsing.localize_pacific(per_file, "main_text", "_local", spec.UPDATED, "utc_offset_minutes")
+    good_files = file_layouts(files).filter(F.col("ok")).select("file_id")
+    every_good = good_files.join(per_file, "file_id", "left")
+    resolved = parsing.localize_pacific(every_good, "main_text", "_local", spec.UPDATED, "utc_offset_minutes")
     return resolved.select(
         "file_id",
         "main_text",
-        F.col("n_main").cast("long").alias("n_main"),
-        (F.col("n_all") - F.col("n_main")).cast("long").alias("n_other"),
+        F.coalesce(F.col("n_main"), F.lit(0)).cast("long").alias("n_main"),
+        F.coalesce(F.col("n_all") - F.col("n_main"), F.lit(0)).cast("long").alias("n_other"),
         spec.UPDATED,
         "utc_offset_minutes",
     )

@@ -100,7 +100,8 @@ def reject_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def file_update_times(spark: SparkSession, folder: str) -> DataFrame:
-    return records.file_update_times(_classified(spark, folder))
+    files, recs = _landed(spark, folder)
+    return records.file_update_times(files, records.classify_records(files, recs))
 
 
 def header_drift(spark: SparkSession, folder: str) -> DataFrame:

@@ -214,3 +214,13 @@ def test_a_load_breaking_a_constraint_publishes_nothing(spark, scratch):
     with pytest.raises(ValueError, match="duplicate_key"):
         ingest._require_storable(store, spark.read.parquet(f"{staging}/rows"), staging)
     assert store.read().count() == 0 and not store.has_batch("bad")
+
+
+def test_a_good_file_without_records_still_has_update_times(spark):
+    files, recs = landed(spark, [
+        (1, HEADER, [f"2024-06-24,North Plant,King,FLUAV,M,100,{T}"], 1, dt.datetime(2024, 7, 1)),
+        (2, HEADER, [], 2, dt.datetime(2024, 7, 2)),
+    ])
+    rows = {r["file_id"]: r for r in records.file_update_times(files, records.classify_records(files, recs)).collect()}
+    assert rows[1]["main_text"] == T and rows[1]["n_main"] == 1
+    assert rows[2]["main_text"] is None and (rows[2]["n_main"], rows[2]["n_other"]) == (0, 0)
