@@ -223,6 +223,11 @@ def drop_invalid(classified: DataFrame) -> DataFrame:
     )
 
 
+def key_expressions() -> list[Column]:
+    """The five key columns of a classified record, unaliased, in key order."""
+    return [F.col(spec.DATE), *[F.col(_TEXT[c]) for c in spec.TEXT_KEY_PARTS]]
+
+
 def sample_columns() -> list[Column]:
     """The columns of a sample taken from a classified record, poll time included."""
     return [

@@ -326,15 +326,25 @@ def quarantined(store: HistoryStore) -> DataFrame:
 
 
 def ingest_counts(files: DataFrame, feed_records: DataFrame, history: DataFrame) -> DataFrame:
-    """Counts of every file's load taken alone against ``history``, in one set-based pass."""
+    """Counts of every file's load taken alone against ``history``, in one set-based pass.
+
+    Records are grouped once by file and key (rejects fall into one keyless group per file);
+    the file totals and the new-key counts both derive from that aggregate, so the records
+    are read and classified once and the shuffle is shared.
+    """
     classified = records.classify_records(files, feed_records)
-    per_file = classified.groupBy("file_id").agg(
-        F.count_if(F.col("reject_reason").isNull()).alias("total"),
-        F.count_if(F.col("reject_reason").isNotNull()).alias("rejected"),
+    valid = F.col("reject_reason").isNull()
+    keyed = classified.select(
+        "file_id", *[F.when(valid, c).alias(n) for c, n in zip(records.key_expressions(), spec.KEY)],
+        valid.alias("_valid"),
+    )
+    grouped = keyed.groupBy("file_id", *spec.KEY).agg(
+        F.count_if(F.col("_valid")).alias("n_valid"), F.count_if(~F.col("_valid")).alias("n_rejected")
     )
-    valid_keys = (
-        records.stamp_poll_time(classified).select("file_id", *spec.KEY).distinct()
+    per_file = grouped.groupBy("file_id").agg(
+        F.sum("n_valid").alias("total"), F.sum("n_rejected").alias("rejected")
     )
+    valid_keys = grouped.filter(F.col("n_valid") > 0).select("file_id", *spec.KEY)
     inserted = (
         dedup.new_rows(valid_keys, history).groupBy("file_id").agg(F.count(F.lit(1)).alias("inserted"))
     )
