@@ -105,7 +105,6 @@ def load_file(
     store.fs.delete(f"{staging}/rows")
     if n_nan > 0:
         counts.update(status=spec.STATUS_FAILED, inserted=0)
-        as_history(staged.limit(0)).write.parquet(f"{staging}/rows")
         store.fs.delete(candidate_dir)
     else:
         counts.update(status=spec.STATUS_LOADED, inserted=n_new)
@@ -184,21 +183,11 @@ def backfill_snapshots(store: HistoryStore, files: DataFrame, feed_records: Data
             part = f"{work}/{kind}/batch={file_id}"
             if store.fs.exists(part):
                 store.fs.rename(part, f"{batch_dir}/{kind}")
-        _fill_empty(store, batch_dir)
         store.publish(batch_dir, str(file_id))
     store.fs.delete(work)
     return store.read_counts()
 
 
-def _fill_empty(store: HistoryStore, batch_dir: str) -> None:
-    """Give a batch without inserted rows or rejects empty, typed folders for them."""
-    spark = store.spark
-    if not store.fs.exists(f"{batch_dir}/rows"):
-        as_history(spark.createDataFrame([], spec.HISTORY_SCHEMA)).write.parquet(f"{batch_dir}/rows")
-    if not store.fs.exists(f"{batch_dir}/rejects"):
-        spark.createDataFrame([], QUARANTINE_SCHEMA).write.parquet(f"{batch_dir}/rejects")
-
-
 def plan_backfill(store: HistoryStore, numbered: DataFrame, feed_records: DataFrame, work: str) -> None:
     """Compute a sequential backfill of ``numbered`` files set-based, writing its outputs to ``work``.
 

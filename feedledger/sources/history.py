@@ -112,10 +112,15 @@ class HistoryStore:
         return f"{self.root}/_staging/{batch}-{uuid.uuid4().hex[:12]}"
 
     def stage(self, batch: str, rows: DataFrame | None) -> str:
-        """Write a batch's rows to a fresh staging folder and return it (not yet visible)."""
+        """A fresh staging folder for a batch, holding its rows if given (not yet visible).
+
+        A batch without a ``rows`` folder stores nothing; readers skip the missing folder.
+        """
         staging = self.staging_dir(batch)
-        frame = as_history(rows) if rows is not None else empty_history(self.spark)
-        frame.write.parquet(f"{staging}/rows")
+        if rows is None:
+            self.fs.mkdirs(staging)
+        else:
+            as_history(rows).write.parquet(f"{staging}/rows")
         return staging
 
     def publish(self, staging: str, batch: str, counts: DataFrame | None = None) -> bool:
