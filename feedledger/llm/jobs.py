@@ -3,11 +3,29 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from feedledger.llm import near_duplicates
-from feedledger.llm.tables import read
+from feedledger.llm import language_id, language_model, near_duplicates
+from feedledger.llm.tables import fold, read
 
 
 def near_duplicate_classes(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The near-duplicate class of every document."""
     return near_duplicates.near_duplicate_classes(read(spark, sf_dir, "documents"))
+
+
+def document_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Language-model scores of every document, learned from four fifths of them."""
+    documents = read(spark, sf_dir, "documents").select(
+        "doc_id",
+        "text",
+        (fold(F.col("doc_id"), 5) == 1).alias("held_out"),
+        (F.pmod(F.xxhash64("doc_id"), F.lit(16)) == 0).alias("tuned"),
+    )
+    return language_model.score_documents(documents)
+
+
+def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The language of every document, learned from the labels of three quarters of them."""
+    documents = read(spark, sf_dir, "documents").select("doc_id", "text", "lang", (fold(F.col("doc_id"), 4) == 2).alias("held_out"))
+    return language_id.identify(documents, language_id.learn(documents.where("not held_out")))
