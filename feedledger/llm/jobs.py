@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedledger.llm import language_id, language_model, near_duplicates
+from feedledger.llm import benchmark_leaks as leaks
+from feedledger.llm import language_id, language_model, near_duplicates, personal_data, span_hashes
 from feedledger.llm.tables import fold, read
 
 
@@ -29,3 +30,18 @@ def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The language of every document, learned from the labels of three quarters of them."""
     documents = read(spark, sf_dir, "documents").select("doc_id", "text", "lang", (fold(F.col("doc_id"), 4) == 2).alias("held_out"))
     return language_id.identify(documents, language_id.learn(documents.where("not held_out")))
+
+
+def document_fingerprints(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Fingerprints of every document, before and after an edit."""
+    return span_hashes.fingerprint_documents(read(spark, sf_dir, "documents"))
+
+
+def document_personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Where every document holds personal data."""
+    return personal_data.find_personal_data(read(spark, sf_dir, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The benchmark items that each document holds."""
+    return leaks.find_leaks(read(spark, sf_dir, "documents"), read(spark, sf_dir, "benchmark"))
