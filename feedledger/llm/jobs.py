@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedledger.llm import benchmark_leaks as leaks
-from feedledger.llm import language_id, language_model, near_duplicates, personal_data, span_hashes
+from feedledger.llm import language_id, language_model, mixing, near_duplicates, page_text, personal_data, span_hashes
 from feedledger.llm.tables import fold, read
 
 
@@ -29,7 +29,7 @@ def document_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
 def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The language of every document, learned from the labels of three quarters of them."""
     documents = read(spark, sf_dir, "documents").select("doc_id", "text", "lang", (fold(F.col("doc_id"), 4) == 2).alias("held_out"))
-    return language_id.identify(documents, language_id.learn(documents.where("not held_out")))
+    return language_id.identify(documents, language_id.learn(documents.where("not held_out")), "doc_id", "held_out")
 
 
 def document_fingerprints(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -45,3 +45,15 @@ def document_personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The benchmark items that each document holds."""
     return leaks.find_leaks(read(spark, sf_dir, "documents"), read(spark, sf_dir, "benchmark"))
+
+
+def page_main_text(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    return page_text.main_text(read(spark, sf_dir, "pages"))
+
+
+def document_mixture(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How often to take every document for a mixture with tempered sources, languages and topics."""
+    documents = read(spark, sf_dir, "documents")
+    columns = ["doc_id", "source", "lang", "topic", "n_tokens", "expected", "copies"]
+    return mixing.sample(documents.select("doc_id", "text", "lang", "source")).select(*columns)

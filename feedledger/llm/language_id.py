@@ -106,11 +106,11 @@ def decode(predictions: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, np.n
     return loss.argmin(axis=1), 1 / belief.sum(axis=1)
 
 
-def identify(documents: DataFrame, model: tuple[list[str], np.ndarray, np.ndarray]) -> DataFrame:
-    """Add ``lang_pred``, ``score`` (0 to 1) and ``ambiguous`` to each doc_id of ``documents``.
+def identify(documents: DataFrame, model: tuple[list[str], np.ndarray, np.ndarray], *columns: str) -> DataFrame:
+    """The ``columns`` of ``documents`` with ``lang_pred``, ``score`` (0 to 1) and ``ambiguous``.
 
     Texts that are null or have no letter, and all texts if no language was learned, get ``und``
-    with score 0. Only ``text`` is read.
+    with score 0. Predictions depend on ``text`` alone.
     """
     languages, codes, weights = model
 
@@ -118,12 +118,12 @@ def identify(documents: DataFrame, model: tuple[list[str], np.ndarray, np.ndarra
         for batch in batches:
             n = batch.num_rows
             sums, used = np.zeros((n, codes.shape[1])), np.zeros(n)
-            for first, features, offsets in _trigrams(batch.column(1)):
+            for first, features, offsets in _trigrams(batch.column(0)):
                 rows = np.flatnonzero(np.diff(offsets))
                 if len(rows):
                     sums[first + rows] = np.add.reduceat(weights[features], offsets[rows], axis=0)
                     used[first + rows] = np.add.reduceat((features > 0).astype(float), offsets[rows])
-            letters = pc.fill_null(pc.match_substring_regex(batch.column(1), r"\p{L}"), False).to_numpy(zero_copy_only=False)
+            letters = pc.fill_null(pc.match_substring_regex(batch.column(0), r"\p{L}"), False).to_numpy(zero_copy_only=False)
             if languages:
                 best, score = decode(SCALE * sums / np.maximum(used, 1)[:, None], codes)
                 names = np.where(letters, np.array(languages, object)[best], UNDETERMINED)
@@ -131,10 +131,10 @@ def identify(documents: DataFrame, model: tuple[list[str], np.ndarray, np.ndarra
                 names, score = np.full(n, UNDETERMINED, object), np.zeros(n)
             score = np.where(names == UNDETERMINED, 0.0, score)
             yield pa.RecordBatch.from_arrays(
-                [*(batch.column(k) for k in (0, 2)), pa.array(names, pa.string()), pa.array(score), pa.array(score < AMBIGUOUS_BELOW)],
-                ["doc_id", "held_out", "lang_pred", "score", "ambiguous"],
+                [*batch.columns[1:], pa.array(names, pa.string()), pa.array(score), pa.array(score < AMBIGUOUS_BELOW)],
+                [*columns, "lang_pred", "score", "ambiguous"],
             )
 
-    return documents.select("doc_id", "text", "held_out").mapInArrow(
-        predict, "doc_id long, held_out boolean, lang_pred string, score double, ambiguous boolean"
-    )
+    kinds = "".join(f"`{c}` {documents.schema[c].dataType.simpleString()}, " for c in columns)
+    read = documents.select(F.col("text").alias("_text"), *columns)
+    return read.mapInArrow(predict, f"{kinds}lang_pred string, score double, ambiguous boolean")
