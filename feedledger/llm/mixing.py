@@ -71,9 +71,9 @@ def find_topics(documents: DataFrame, topics: int = 8) -> Topics:
     if not means:
         return Topics({}, np.zeros((1, DIMENSIONS)))
     table = documents.sparkSession.createDataFrame([(k, v.tolist()) for k, v in means.items()], "name string, mean array<double>")
-    centred = described.join(table, F.col("lang").eqNullSafe(F.col("name"))).select(
-        array_to_vector(F.zip_with("features", "mean", lambda x, m: x - m)).alias("features")
-    )
+    moved = F.zip_with("features", "mean", lambda x, m: (x - m).cast("float"))
+    moved = stored(described.join(table, F.col("lang").eqNullSafe(F.col("name"))).select(moved.alias("features")), "centred-features")
+    centred = moved.select(array_to_vector("features").alias("features"))
     return Topics(means, np.array(KMeans(k=topics, maxIter=10, seed=1).fit(centred).clusterCenters()))
 
 
