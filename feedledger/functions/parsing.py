@@ -10,14 +10,15 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Four-digit year, one- or two-digit month and day, hyphens; nothing else.
-DATE_SHAPE = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"
-# Optional sign, digits with optional fraction or a dot and digits, optional exponent.
-NUMBER_SHAPE = r"^[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?$"
-# Infinity and NaN words, any letter case, optional sign.
-INFINITY_SHAPE = r"^[+-]?(?:[iI][nN][fF]|[iI][nN][fF][iI][nN][iI][tT][yY])$"
-NAN_SHAPE = r"^[+-]?[nN][aA][nN]$"
+DATE_SHAPE = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\z"
+# Optional sign, then digits with an optional fraction or a dot and digits, and an optional
+# exponent; or the words inf, infinity and nan in any letter case.
+NUMBER_SHAPE = (
+    r"^[+-]?(?:(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
+    r"|[iI][nN][fF](?:[iI][nN][iI][tT][yY])?|[nN][aA][nN])\z"
+)
 # YYYY-MM-DD HH:MM:SS, a dot and at least one digit of fraction.
-LOCAL_TIME_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]+$"
+LOCAL_TIME_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]+\z"
 
 # US Pacific offsets from UTC, in minutes, under the rules in force since 2007.
 PACIFIC_STANDARD_MINUTES = -480
@@ -31,21 +32,14 @@ def parse_date(text: Column) -> Column:
 
 def parse_double(text: Column) -> Column:
     """The nearest double for an accepted text, NaN for nan, null when rejected."""
-    negative = F.startswith(text, F.lit("-"))
-    return (
-        F.when(text.rlike(NUMBER_SHAPE), text.try_cast("double"))
-        .when(
-            text.rlike(INFINITY_SHAPE),
-            F.when(negative, F.lit(float("-inf"))).otherwise(F.lit(float("inf"))),
-        )
-        .when(text.rlike(NAN_SHAPE), F.lit(float("nan")))
-    )
+    # Of the accepted texts, only a nan with a sign fails the cast.
+    return F.when(text.rlike(NUMBER_SHAPE), F.coalesce(text.try_cast("double"), F.lit(float("nan"))))
 
 
 def local_time_text(text: Column) -> Column:
     """The wall-time text with its fraction cut (not rounded) to six digits; null if malformed."""
     return F.when(
-        text.rlike(LOCAL_TIME_SHAPE), F.regexp_replace(text, r"^(.{19}\.[0-9]{1,6})[0-9]*$", "$1")
+        text.rlike(LOCAL_TIME_SHAPE), F.regexp_replace(text, r"^(.{19}\.[0-9]{1,6})[0-9]*\z", "$1")
     )
 
 

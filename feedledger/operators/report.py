@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from feedledger import spec
 from feedledger.functions.render import plain_number
-from feedledger.session import BROADCAST_MAX_ROWS, is_small, join_small, materialize_small, work_root
+from feedledger.session import is_small, join_small, materialize_small, work_root
 
 # Watch lists up to this size are inlined as IN-lists, so the filter reaches the Parquet scan.
 INLINE_WATCH_MAX = 10_000
@@ -30,17 +30,21 @@ def _rank_order() -> list[Column]:
 def watch_grid(counties: DataFrame, pathogens: DataFrame) -> DataFrame:
     """Every watched county with every watched pathogen, in report order, county first.
 
-    Both lists are parameters of the report, checked to be small before their product is
-    formed; the product is the report's row set by definition.
+    The product is the report's row set by definition. Each list is numbered on its own, and a
+    pair's position follows from the two numbers, so the product is never sorted.
     """
-    if not (is_small(counties, BROADCAST_MAX_ROWS) and is_small(pathogens, BROADCAST_MAX_ROWS)):
-        raise ValueError("watch lists are too long to form a report grid")
-    c = counties.select(F.col("list_order").alias("county_position"), spec.COUNTY)
-    p = pathogens.select(F.col("list_order").alias("pathogen_position"), spec.PATHOGEN)
-    grid = c.crossJoin(F.broadcast(p))
-    position = F.row_number().over(
-        Window.partitionBy(F.lit(0)).orderBy("county_position", "pathogen_position")
+    numbered = Window.partitionBy(F.lit(0))
+    c = counties.select(
+        F.col("list_order").alias("county_position"), spec.COUNTY,
+        F.row_number().over(numbered.orderBy("list_order", spec.COUNTY)).alias("county_rank"),
     )
+    p = pathogens.select(
+        F.col("list_order").alias("pathogen_position"), spec.PATHOGEN,
+        F.row_number().over(numbered.orderBy("list_order", spec.PATHOGEN)).alias("pathogen_rank"),
+        F.count(F.lit(1)).over(numbered).alias("pathogens"),
+    )
+    grid = c.crossJoin(p)
+    position = (F.col("county_rank") - 1) * F.col("pathogens") + F.col("pathogen_rank")
     return grid.select(
         position.cast("int").alias("report_position"),
         spec.COUNTY,

@@ -19,9 +19,7 @@ from pyspark.sql import functions as F
 from feedledger import spec
 from feedledger.operators import audit, dedup, records
 from feedledger.session import join_small, with_landing_order
-from feedledger.sources.history import HistoryStore, as_history
-
-QUARANTINE_SCHEMA = "file_id long, record_no long, record string, reject_reason string"
+from feedledger.sources.history import QUARANTINE_SCHEMA, HistoryStore, as_history
 
 
 def _counts_frame(spark: SparkSession, row: dict) -> DataFrame:
@@ -40,20 +38,26 @@ def load_file(
 
     Reading the file's header decides how its records bind. A file whose header lacks a
     required column (or repeats one) is a ``header_error``: all its records go to quarantine
-    and nothing is stored. A rerun or a retry after a stop finds the published batch and
-    returns its recorded counts without storing anything twice.
+    and nothing is stored. A file that is loaded already inserts nothing and skips all its valid
+    rows. A file that failed is judged again against the current history. A file that hasn't landed
+    is an error, and leaves no trace that could block its load later.
     """
     spark = store.spark
     batch = batch or str(file_id)
+    retried = False
     if store.has_batch(batch):
         recorded = store.read_counts().filter(F.col("file_id") == file_id).first()
-        if recorded is not None:
-            return recorded.asDict()
+        if recorded is not None and recorded["status"] != spec.STATUS_FAILED:
+            return recorded.asDict() | {"inserted": 0, "skipped": recorded["total"]}
+        retried = recorded is not None
+        batch += ".retried" if retried else ""
     one_file = files.filter(F.col("file_id") == file_id)
     its_records = feed_records.filter(F.col("file_id") == file_id)
     classified = records.classify_records(one_file, its_records)
     layout = records.file_layouts(one_file).select("ok").first()
-    header_ok = bool(layout["ok"]) if layout is not None else False
+    if layout is None:
+        raise ValueError(f"file {file_id} has not landed")
+    header_ok = bool(layout["ok"])
 
     # One pass over the file's records: valid samples and rejects land in two partitions of a
     # staged table; counts, quarantine and deduplication then read those files.
@@ -110,6 +114,11 @@ def load_file(
         counts.update(status=spec.STATUS_LOADED, inserted=n_new)
         store.fs.rename(candidate_dir, f"{staging}/rows")
     store.fs.delete(split_dir)
+    if retried and n_nan > 0:
+        store.discard(staging)
+        return counts
+    if retried:
+        store.fs.delete(rejects_dir)  # the failed load published the same ones
     store.publish(staging, batch, _counts_frame(spark, counts))
     return counts
 
@@ -248,8 +257,9 @@ def plan_backfill(store: HistoryStore, numbered: DataFrame, feed_records: DataFr
         failed.extend(newly)
 
     fresh.select(by_file, *spec.HISTORY_COLUMNS).write.partitionBy("batch").parquet(f"{work}/rows")
+    # The folder has no files when no pending file has a new row.
     inserted = (
-        spark.read.parquet(f"{work}/rows")
+        spark.read.schema("batch string").parquet(f"{work}/rows")
         .groupBy(F.col("batch").cast("long").alias("file_id"))
         .agg(F.count(F.lit(1)).alias("n_new"))
     )
@@ -308,10 +318,7 @@ def plan_backfill(store: HistoryStore, numbered: DataFrame, feed_records: DataFr
 
 def quarantined(store: HistoryStore) -> DataFrame:
     """Every record quarantined by the loads published in ``store``."""
-    parts = store.read_parts("rejects", QUARANTINE_SCHEMA)
-    if parts is None:
-        return store.spark.createDataFrame([], QUARANTINE_SCHEMA)
-    return parts
+    return store.read_rejects()
 
 
 def ingest_counts(files: DataFrame, feed_records: DataFrame, history: DataFrame) -> DataFrame:

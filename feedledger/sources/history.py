@@ -4,7 +4,7 @@ Layout under ``root``::
 
     gen=00000/b-<batch>/rows/     samples stored by one load
     gen=00000/b-<batch>/counts/   that load's counts row
-    gen=00001/_COMPLETE           a compacted generation, complete once the marker exists
+    gen=00001-<attempt>/_COMPLETE a compacted generation, complete once the marker exists
     _staging/...                  work in progress, hidden from readers
 
 A load writes its rows and counts under ``_staging`` and publishes them with one directory
@@ -28,6 +28,8 @@ from feedledger import spec
 from feedledger.sources.storage import FileSystem
 
 _MARKER = "_COMPLETE"
+_COMPACTED = "b-compacted"
+QUARANTINE_SCHEMA = "file_id long, record_no long, record string, reject_reason string"
 
 
 def empty_history(spark: SparkSession) -> DataFrame:
@@ -57,30 +59,34 @@ class HistoryStore:
         self.fs = FileSystem(spark, self.root)
 
     # -- layout ---------------------------------------------------------------------------
-    def _gen_dir(self, gen: int) -> str:
-        return f"{self.root}/gen={gen:05d}"
+    def _current(self) -> str:
+        """The folder name of the newest complete generation."""
+        names = [n for n in self.fs.list_names(self.root) if n.startswith("gen=")]
+        complete = [n for n in names if self.fs.exists(f"{self.root}/{n}/{_MARKER}")]
+        return max(complete, default="gen=00000")
+
+    def _gen_dir(self) -> str:
+        return f"{self.root}/{self._current()}"
 
     def current_generation(self) -> int:
-        complete = [0]
-        for name in self.fs.list_names(self.root):
-            if name.startswith("gen="):
-                gen = int(name.split("=", 1)[1])
-                if gen == 0 or self.fs.exists(f"{self._gen_dir(gen)}/{_MARKER}"):
-                    complete.append(gen)
-        return max(complete)
+        return int(self._current().removeprefix("gen=").split("-")[0])
+
+    def _folders(self) -> list[str]:
+        return [n for n in self.fs.list_names(self._gen_dir()) if n.startswith("b-")]
 
     def batch_names(self) -> list[str]:
-        gen_dir = self._gen_dir(self.current_generation())
-        return [n for n in self.fs.list_names(gen_dir) if n.startswith("b-")]
+        """Every batch ever published, those that were compacted included."""
+        compacted = f"{self._gen_dir()}/{_COMPACTED}/names"
+        old = self.spark.read.schema("name string").parquet(compacted).collect() if self.fs.exists(compacted) else []
+        return sorted({*(n for n in self._folders() if n != _COMPACTED), *(r["name"] for r in old)})
 
     def has_batch(self, batch: str) -> bool:
-        return self.fs.exists(f"{self._gen_dir(self.current_generation())}/b-{batch}")
+        return self.fs.exists(f"{self._gen_dir()}/b-{batch}") or f"b-{batch}" in self.batch_names()
 
     # -- reading --------------------------------------------------------------------------
     def read_parts(self, kind: str, schema) -> DataFrame | None:
-        gen = self.current_generation()
-        gen_dir = self._gen_dir(gen)
-        paths = [f"{gen_dir}/{b}/{kind}" for b in self.batch_names()]
+        gen_dir = self._gen_dir()
+        paths = [f"{gen_dir}/{b}/{kind}" for b in self._folders()]
         paths = [p for p in paths if self.fs.exists(p)]
         if not paths:
             return None
@@ -105,7 +111,15 @@ class HistoryStore:
         counts = self.read_parts("counts", spec.COUNTS_SCHEMA)
         if counts is None:
             return self.spark.createDataFrame([], spec.COUNTS_SCHEMA)
-        return counts
+        # A failed file that was loaded later has a row for each; only the load counts.
+        loaded = counts.where(F.col("status") == spec.STATUS_LOADED).select("file_id")
+        failed = F.col("status") == spec.STATUS_FAILED
+        return counts.where(~failed).unionByName(counts.where(failed).join(loaded, "file_id", "left_anti").select(*counts.columns))
+
+    def read_rejects(self) -> DataFrame:
+        """Every record that published loads quarantined."""
+        parts = self.read_parts("rejects", QUARANTINE_SCHEMA)
+        return self.spark.createDataFrame([], QUARANTINE_SCHEMA) if parts is None else parts
 
     # -- writing --------------------------------------------------------------------------
     def staging_dir(self, batch: str) -> str:
@@ -127,10 +141,10 @@ class HistoryStore:
         """Make a staged batch visible with one rename; false if the batch was already published."""
         if counts is not None:
             counts.write.parquet(f"{staging}/counts")
-        gen_dir = self._gen_dir(self.current_generation())
+        gen_dir = self._gen_dir()
         self.fs.mkdirs(gen_dir)
         target = f"{gen_dir}/b-{batch}"
-        if self.fs.exists(target):
+        if self.has_batch(batch):
             self.fs.delete(staging)
             return False
         published = self.fs.rename(staging, target)
@@ -151,9 +165,11 @@ class HistoryStore:
     def compact(self, rows_per_file: int = 4_000_000) -> int:
         """Rewrite the current history into a new generation of fewer, larger files.
 
-        Rows are range-partitioned on poll time and county so the files' min/max statistics
-        prune scans for recent loads. The new generation becomes current only when its marker
-        is written; until then readers keep reading the old one. Returns the new generation.
+        Rows are range-partitioned on poll time, county and the rest of the key, so the files'
+        min/max statistics prune scans and a load or county with most rows is spread over files.
+        Counts, rejects and batch names move along. Every attempt writes a folder of its own, which
+        becomes current only when its marker is written; until then, and after a stop, readers keep
+        reading the old generation. Returns the new generation.
         """
         rows = self.read()
         counts = self.read_counts()
@@ -162,13 +178,16 @@ class HistoryStore:
         new_gen = self.current_generation() + 1
         staging = self.staging_dir("compacted")
         (
-            rows.repartitionByRange(n_files, spec.POLL, spec.COUNTY)
+            rows.repartitionByRange(n_files, spec.POLL, spec.COUNTY, *[c for c in spec.KEY if c != spec.COUNTY])
             .sortWithinPartitions(spec.POLL, *spec.SERIES)
             .write.parquet(f"{staging}/rows")
         )
         counts.write.parquet(f"{staging}/counts")
-        gen_dir = self._gen_dir(new_gen)
+        self.read_rejects().write.parquet(f"{staging}/rejects")
+        self.spark.createDataFrame([(n,) for n in self.batch_names()], "name string").coalesce(1).write.parquet(f"{staging}/names")
+        gen_dir = f"{self.root}/gen={new_gen:05d}-{uuid.uuid4().hex[:12]}"
         self.fs.mkdirs(gen_dir)
-        self.fs.rename(staging, f"{gen_dir}/b-compacted")
+        if not self.fs.rename(staging, f"{gen_dir}/{_COMPACTED}"):
+            raise OSError(f"could not publish the compacted history in {gen_dir}")
         self.fs.create_marker(f"{gen_dir}/{_MARKER}")
         return new_gen

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from feedledger import spec
+from feedledger.sources.storage import FileSystem
 
 FEED_FILES = "feed_files"
 FEED_RECORDS = "feed_records"
@@ -30,7 +31,10 @@ def feed_records(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sample_history(spark: SparkSession, folder: str) -> DataFrame:
-    """The stored history table, read with the fixed history schema (never inferred)."""
+    """The stored history table with its fixed schema; empty where nothing has been stored yet."""
+    path = table_path(folder, SAMPLE_HISTORY)
+    if not FileSystem(spark, path).exists(path):
+        return spark.createDataFrame([], spec.HISTORY_SCHEMA)
     df = read_table(spark, folder, SAMPLE_HISTORY)
     return df.select([df[f.name].cast(f.dataType).alias(f.name) for f in spec.HISTORY_SCHEMA])
 

@@ -169,7 +169,8 @@ def test_rerunning_a_published_load_stores_nothing_twice(spark, scratch):
     store = HistoryStore(spark, f"{scratch}/history")
     first = ingest.load_file(store, files, recs, 1, 1)
     retry = ingest.load_file(store, files, recs, 1, 1)
-    assert retry["inserted"] == first["inserted"] == 7
+    assert first["inserted"] == 7
+    assert (retry["inserted"], retry["skipped"]) == (0, first["total"])
     again = ingest.load_file(store, files, recs, 1, 1, batch="second-run")
     assert (again["inserted"], again["skipped"]) == (0, again["total"])
     assert store.read().count() == 7
