@@ -97,13 +97,14 @@ def classify_records(files: DataFrame, records: DataFrame) -> DataFrame:
         | F.col("n_header").isNull()
         | (F.col("n_fields") != F.col("n_header"))
     )
+    # Records that can't be bound lose their fields here, once, so that each field needs no check
+    # of its own: the generated method must stay small enough for the JVM to compile.
     bindable = F.coalesce(F.col("header_ok"), F.lit(False)) & ~ragged
+    bound = step1.withColumn("_raw", F.when(bindable, F.col("_raw")))
     texts = [
-        F.when(bindable, csv_text.unquote_field(F.try_element_at(F.col("_raw"), F.col(_POS[c]))))
-        .alias(_TEXT[c])
-        for c in spec.BOUND_COLUMNS
+        csv_text.unquote_field(F.try_element_at(F.col("_raw"), F.col(_POS[c]))).alias(_TEXT[c]) for c in spec.BOUND_COLUMNS
     ]
-    step2 = step1.select(
+    step2 = bound.select(
         "file_id",
         "record_no",
         "record",
