@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedledger.llm import benchmark_leaks, language_id, mixing, near_duplicates, personal_data
-from feedledger.llm.tables import read, stored
+from feedledger.llm.tables import bound_batches, read, stored
 
 
 def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
@@ -20,6 +20,7 @@ def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without a language, and fill in languages that are missing."""
+    bound_batches(spark)
     found = language_id.identify(docs, language_id.learn(docs), *docs.columns)
     named = found.where(F.col("lang_pred") != language_id.UNDETERMINED).withColumn("lang", F.coalesce("lang", "lang_pred"))
     return named.select(*docs.columns)
