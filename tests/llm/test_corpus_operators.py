@@ -76,6 +76,22 @@ def test_large_bands_keep_links(documents, monkeypatch):
     assert near_duplicates.near_duplicate_classes(documents).where("class_id = 1").count() == 11
 
 
+def test_links_behind_many_closer_texts_are_kept(spark, monkeypatch):
+    """Two texts are linked only to each other, and each agrees with many more that aren't similar enough."""
+    for name, value in {"LEADER_ROUNDS": 0, "SMALL_BAND": 1, "NEAREST": 1, "LEAST_AGREEMENT": 0.0}.items():
+        monkeypatch.setattr(near_duplicates, name, value)
+    words = _words(Random(6), "en", 400)
+    edited = lambda places: " ".join("changed" if k in places else w for k, w in enumerate(words))
+    texts = [edited(set(range(k, 400, 26))) for k in range(20)]
+    texts.append(edited({*range(3, 400, 26), 200}))
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.class_id for r in near_duplicates.near_duplicate_classes(rows).collect()}
+    sets = [{tuple(t.split()[k : k + 5]) for k in range(396)} for t in texts]
+    linked = {(a, b) for a in range(21) for b in range(a) if len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b])}
+    assert linked == {(20, 3)}
+    assert found == {k: 3 if k == 20 else k for k in range(21)}
+
+
 def test_language_model_counts_and_beats_word_frequencies(documents, texts, nothing):
     named = documents.where("doc_id is not null").dropDuplicates(["doc_id"]).selectExpr(
         "doc_id", "text", "crc32(cast(doc_id as string)) % 5 = 1 held_out", "doc_id % 7 = 0 tuned"
