@@ -77,8 +77,8 @@ def test_large_bands_keep_links(documents, monkeypatch):
 
 
 def test_links_behind_many_closer_texts_are_kept(spark, monkeypatch):
-    """Two texts are linked only to each other, and each agrees with many more that aren't similar enough."""
-    for name, value in {"LEADER_ROUNDS": 0, "SMALL_BAND": 1, "NEAREST": 1, "LEAST_AGREEMENT": 0.0}.items():
+    """Two texts are linked only to each other, and each is close to many more that aren't similar enough."""
+    for name, value in {"LEADER_ROUNDS": 0, "SMALL_BAND": 1, "BLOCK": 8, "COLUMNS": 50}.items():
         monkeypatch.setattr(near_duplicates, name, value)
     words = _words(Random(6), "en", 400)
     edited = lambda places: " ".join("changed" if k in places else w for k, w in enumerate(words))
