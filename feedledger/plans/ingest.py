@@ -324,9 +324,9 @@ def quarantined(store: HistoryStore) -> DataFrame:
 def ingest_counts(files: DataFrame, feed_records: DataFrame, history: DataFrame) -> DataFrame:
     """Counts of every file's load taken alone against ``history``, in one set-based pass.
 
-    Records are grouped once by file and key (rejects fall into one keyless group per file);
-    the file totals and the new-key counts both derive from that aggregate, so the records
-    are read and classified once and the shuffle is shared.
+    Records are grouped once by file and key (rejects fall into one keyless group per file) and
+    marked where the key is stored; one aggregate per file then gives all its counts, so the
+    records are read and classified once.
     """
     classified = records.classify_records(files, feed_records)
     valid = F.col("reject_reason").isNull()
@@ -337,14 +337,13 @@ def ingest_counts(files: DataFrame, feed_records: DataFrame, history: DataFrame)
     grouped = keyed.groupBy("file_id", *spec.KEY).agg(
         F.count_if(F.col("_valid")).alias("n_valid"), F.count_if(~F.col("_valid")).alias("n_rejected")
     )
-    per_file = grouped.groupBy("file_id").agg(
-        F.sum("n_valid").alias("total"), F.sum("n_rejected").alias("rejected")
+    stored = history.select(*spec.KEY).distinct().withColumn("_stored", F.lit(True))
+    per_file = grouped.join(stored, spec.KEY, "left").groupBy("file_id").agg(
+        F.sum("n_valid").alias("total"),
+        F.sum("n_rejected").alias("rejected"),
+        F.count_if((F.col("n_valid") > 0) & F.col("_stored").isNull()).alias("inserted"),
     )
-    valid_keys = grouped.filter(F.col("n_valid") > 0).select("file_id", *spec.KEY)
-    inserted = (
-        dedup.new_rows(valid_keys, history).groupBy("file_id").agg(F.count(F.lit(1)).alias("inserted"))
-    )
-    out = files.select("file_id").join(per_file, "file_id", "left").join(inserted, "file_id", "left")
+    out = files.select("file_id").join(per_file, "file_id", "left")
     total = F.coalesce(F.col("total"), F.lit(0)).cast("long")
     ins = F.coalesce(F.col("inserted"), F.lit(0)).cast("long")
     return out.select(

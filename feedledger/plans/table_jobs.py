@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedledger import spec
-from feedledger.operators import audit, dedup, records, report
+from feedledger.operators import audit, dedup, records, report, trends
 from feedledger.plans import ingest
 from feedledger.session import new_work_dir
 from feedledger.sources import tables
@@ -218,6 +218,36 @@ def compact_history(spark: SparkSession, folder: str) -> DataFrame:
     return store.read()
 
 
+def history_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Weeks in which a site series has no stored sample although one was expected."""
+    return trends.history_gaps(_history(spark, folder))
+
+
+def county_weekly_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Counties and pathogens week by week, on a scale that makes sites comparable."""
+    return trends.county_weekly_trend(_history(spark, folder))
+
+
+def site_outliers(spark: SparkSession, folder: str) -> DataFrame:
+    """New samples far from their site's recent median, before they are stored."""
+    return trends.site_outliers(new_rows(spark, folder), _history(spark, folder))
+
+
+def corrected_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Write each sample as last published to a table of its own; the stored history stays."""
+    files, recs = _landed(spark, folder)
+    landed, _ = ingest.landed_samples(files, recs)
+    store = HistoryStore(spark, new_work_dir(spark, "corrected-history"))
+    store.append(trends.corrected_history(_history(spark, folder), landed), "corrected")
+    return store.read()
+
+
+def feed_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Counties, sites and pathogens of each landed file, and what changed since the feed's last one."""
+    valid = records.stamp_poll_time(_classified(spark, folder))
+    return trends.feed_coverage(tables.feed_files(spark, folder), valid)
+
+
 # -- loads ----------------------------------------------------------------------------------
 
 
