@@ -152,16 +152,14 @@ def _feed_window() -> Window:
     return Window.partitionBy("feed_id").orderBy("landed_at", "file_id")
 
 
-def snapshot_diff(files: DataFrame, firsts_per_file: DataFrame, valid_rows: DataFrame | None = None) -> DataFrame:
+def snapshot_diff(files: DataFrame, firsts_per_file: DataFrame) -> DataFrame:
     """Samples added, removed, changed and unchanged between consecutive readable snapshots.
 
     Each file's sample set is relabelled with the id of the next compared file of its feed, and
-    one full outer join on (file, key) compares every consecutive pair at once. ``valid_rows``
-    (the valid records, before deduplication) tells which files have samples with a map-side
-    distinct, instead of a second run of the per-file deduplication.
+    one full outer join on (file, key) compares every consecutive pair at once. ``firsts_per_file``
+    is read three times, so it should come from a written table.
     """
-    source = valid_rows if valid_rows is not None else firsts_per_file
-    compared_ids = source.select("file_id").distinct()
+    compared_ids = firsts_per_file.select("file_id").distinct()
     compared = files.select("file_id", "feed_id", "landed_at").join(compared_ids, "file_id", "left_semi")
     chained = compared.select(
         "file_id", "feed_id", F.lag("file_id").over(_feed_window()).alias("previous_file_id")

@@ -158,8 +158,10 @@ def revised_values(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def snapshot_diff(spark: SparkSession, folder: str) -> DataFrame:
-    stamped = records.stamp_poll_time(_classified(spark, folder))
-    return audit.snapshot_diff(tables.feed_files(spark, folder), dedup.first_in_file(stamped), stamped)
+    """Changes between consecutive snapshots. Each file's first rows are written once and compared from there."""
+    path = new_work_dir(spark, "first-rows")
+    _firsts_per_file(spark, folder).select("file_id", *spec.KEY, spec.VALUE).write.parquet(path)
+    return audit.snapshot_diff(tables.feed_files(spark, folder), spark.read.parquet(path))
 
 
 def late_rows(spark: SparkSession, folder: str) -> DataFrame:
