@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedledger import spec
-from feedledger.operators import audit, dedup, records, report, trends
+from feedledger.operators import audit, dedup, records, repair, report, trends
 from feedledger.plans import ingest
 from feedledger.session import new_work_dir
 from feedledger.sources import tables
@@ -209,6 +209,17 @@ def case_variant_series(spark: SparkSession, folder: str) -> DataFrame:
     return audit.case_variant_series(_history(spark, folder))
 
 
+def unify_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the history with one text for each county and pathogen; rows merged away go to a side table."""
+    store = HistoryStore(spark, new_work_dir(spark, "unified-history"))
+    judged_path = f"{store.root}/_judged"
+    repair.unify_variants(_history(spark, folder)).write.parquet(judged_path)
+    judged = spark.read.parquet(judged_path)
+    judged.where("not kept").drop("kept").write.parquet(f"{store.root}/_merged_away")
+    store.append(judged.where("kept"), "unified")
+    return store.read()
+
+
 def reporting_delay(spark: SparkSession, folder: str) -> DataFrame:
     return audit.reporting_delay(_history(spark, folder))
 
@@ -268,6 +279,14 @@ def backfill_snapshots(spark: SparkSession, folder: str) -> DataFrame:
     return ingest.backfill_snapshots(_store(spark, folder, "backfill"), files, recs)
 
 
+def first_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Build a new history from the folder's landed files alone; any ``sample_history`` in it isn't read."""
+    files, recs = _landed(spark, folder)
+    store = HistoryStore(spark, new_work_dir(spark, "first-history"))
+    ingest.backfill_snapshots(store, files, recs)
+    return store.read()
+
+
 # -- the report -----------------------------------------------------------------------------
 
 
