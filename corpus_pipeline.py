@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 from feedledger.llm import benchmark_leaks, language_id, mixing, near_duplicates, personal_data
 from feedledger.llm.tables import bound_batches, read, stored
 
+#: What it takes to overrule a document's language: the prediction's score, and characters of text.
+SURE, JUDGED_CHARS = 1 - 1e-6, 200
+
 
 def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """``docs`` without the rows of some ids. The ids are written first, so that few are broadcast."""
@@ -19,11 +22,18 @@ def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without a language, and fill in languages that are missing."""
+    """Drop documents without letters, fill in languages that are missing and correct wrong ones.
+
+    A missing language stays so if the text is ambiguous or no document has a language to learn from.
+    A given one yields only to a prediction that is sure, for a text of ``JUDGED_CHARS`` at least.
+    """
     bound_batches(spark)
-    found = language_id.identify(docs, language_id.learn(docs), *docs.columns)
-    named = found.where(F.col("lang_pred") != language_id.UNDETERMINED).withColumn("lang", F.coalesce("lang", "lang_pred"))
-    return named.select(*docs.columns)
+    worded = docs.where(F.col("text").rlike(r"\p{L}"))
+    found = language_id.identify(worded, language_id.learn(docs), *docs.columns)
+    clear = (F.col("lang_pred") != language_id.UNDETERMINED) & ~F.col("ambiguous")
+    wrong = clear & (F.col("score") >= SURE) & (F.length("text") >= JUDGED_CHARS)
+    lang = F.when(F.col("lang").isNull() & clear | wrong, F.col("lang_pred")).otherwise(F.col("lang"))
+    return found.withColumn("lang", lang).select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ from random import Random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from feedledger.llm import (
@@ -227,3 +228,15 @@ def test_pipeline_keeps_one_of_each_clean_document(spark, documents, scratch):
     spark.createDataFrame([(1, "nothing of this is in any of the documents")], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
     kept = sorted(r.doc_id for r in corpus_pipeline.run(spark, scratch).where("doc_id is not null").collect())
     assert kept == [*range(60), 104, 105, 106]
+
+
+def test_pipeline_keeps_texts_without_any_language(spark, documents, texts):
+    unnamed = documents.withColumn("lang", F.lit(None).cast("string"))
+    kept = corpus_pipeline.identify_languages(spark, unnamed, "").where("doc_id is not null").distinct()
+    assert sorted(r.doc_id for r in kept.collect()) == [*range(70), 104, 105, 106]
+
+
+def test_pipeline_corrects_only_clearly_wrong_languages(spark, documents):
+    wrong = documents.withColumn("lang", F.expr("case when doc_id = 1 then 'fr' when doc_id = 3 then null when doc_id = 104 then 'fr' else lang end"))
+    found = {r.doc_id: r.lang for r in corpus_pipeline.identify_languages(spark, wrong, "").collect()}
+    assert (found[1], found[3], found[104]) == ("en", "fr", "fr")
