@@ -1,19 +1,18 @@
 """Main text of web pages, with the pages' templates deduced from all pages of a host.
 
-Every element and every text of a page is a token, told apart by its path of elements. Tokens whose
-occurrence vectors over the host's pages are equal form an equivalence class. A class is valid
-where a text nests in an element of the same class: the text then stands wherever the element does,
-so both belong to the template, such as a notice or the label of a menu. What remains are the slots;
-those in the article make up the main text.
+Every element and every text of a page is a token, told apart by its path of elements. Tokens that
+occur on the same pages of a host form an equivalence class. A class is valid where a text nests in
+an element of the same class: the text then stands wherever the element does, so both belong to the
+template, such as a notice or the label of a menu. What remains are the slots; those in the article
+make up the main text.
 
-A vector isn't stored: a sum of random values of its pages, times the count in each, stands for it.
+A text's pages are among those of its element, so the two are in one class if they are on equally many.
 """
 
 from __future__ import annotations
 
 import html
 import re
-from collections import Counter
 
 import numpy as np
 import pandas as pd
@@ -23,6 +22,8 @@ from pyspark.sql import functions as F
 
 from feedledger.llm.tables import stored
 
+#: A text of the template is on so many pages with different articles. Smaller hosts have no template:
+#: there, tags and class names alone tell what isn't the article.
 LEAST_PAGES = 8
 
 _TAG = re.compile(
@@ -104,41 +105,47 @@ def _hashes(values: list[str]) -> np.ndarray:
 
 
 def template_texts(pages: DataFrame) -> DataFrame:
-    """The texts outside articles that belong to a host's template: (host, template), hashes in an array."""
+    """The texts that belong to a host's template: (host, template), hashes of path and text in an array."""
 
     def count(batches):
         for batch in batches:
-            rows = []
-            for number, host, page in zip(*(batch.column(k).to_pylist() for k in range(3)), strict=True):
-                found = Counter()
-                for path, text, article, _ in texts(page or ""):
-                    if not article:
-                        found[path, ""] += 1
-                        found[path, text] += 1
-                rows += [(host, path, text, n, number) for (path, text), n in found.items()]
-            if rows:
-                hosts, paths, words, n, numbers = zip(*rows, strict=True)
-                table = pd.DataFrame({"host": hosts, "path": _hashes(list(paths)).view(np.int64), "text": _hashes(list(words)).view(np.int64)})
-                table.loc[[not w for w in words], "text"] = 0
-                value = np.array(numbers, np.int64).view(np.uint64) >> np.uint64(8)
-                table["low"] = ((value & np.uint64(0xFFFFFFF)) * np.array(n, np.uint64)).astype(np.int64)
-                table["high"] = ((value >> np.uint64(28)) * np.array(n, np.uint64)).astype(np.int64)
-                table["pages"] = 1
-                table = table.groupby(["host", "path", "text"], as_index=False, dropna=False).sum()
-                yield pa.RecordBatch.from_pandas(table, preserve_index=False)
-
-    number = F.xxhash64("page_id", F.length("html"))
-    each = pages.select(number, "host", "html").mapInArrow(count, "host string, path long, text long, low long, high long, pages long")
-    # The value's halves are summed apart, so that no sum overflows.
-    vector = F.struct(F.sum("low").alias("low"), F.sum("high").alias("high"), F.sum("pages").alias("pages"))
-    sums = each.groupBy("host", "path", "text").agg(vector.alias("vector")).where(F.col("vector.pages") >= LEAST_PAGES)
-    # An element's own row has text 0. A text is in the template if its path's element has its vector.
-    sums = stored(sums, "occurrence-vectors")
-    elements = sums.where("text = 0").select("host", "path", "vector")
+            hosts, elements, tokens, marks = [], [], [], []
+            for host, page in zip(*(batch.column(k).to_pylist() for k in range(2)), strict=True):
+                blocks = _main_blocks(page)
+                if blocks:
+                    # Pages with the same article have the same mark, so copies don't make a template.
+                    mark = np.int64(1) << (_hashes(["\n".join(text for _, text in blocks)]).view(np.int64)[0] & 63)
+                    found = {path: None for path, _ in blocks}
+                    inside = list(dict.fromkeys(blocks))
+                    paths = dict(zip(found, _hashes(list(found)).view(np.int64).tolist(), strict=True))
+                    elements += [*paths.values(), *(paths[path] for path, _ in inside)]
+                    tokens += [*[None] * len(paths), *_tokens(inside).tolist()]
+                    hosts += [host] * (len(paths) + len(inside))
+                    marks += [int(mark)] * (len(paths) + len(inside))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(hosts, pa.string()), *(pa.array(c, pa.int64()) for c in (elements, tokens, marks))], ["host", "element", "token", "marks"]
+            )
+
+    each = pages.select("host", "html").mapInArrow(count, "host string, element long, token long, marks long")
+    # Different articles can share a mark, so there are at least as many of them as marks.
+    sums = each.groupBy("host", "element", "token").agg(F.count(F.lit(1)).alias("pages"), F.bit_or("marks").alias("marks"))
+    sums = stored(sums.where(F.bit_count("marks") >= LEAST_PAGES).drop("marks"), "occurrences")
+    elements = sums.where("token is null").select("host", "element", "pages")
     return (
-        sums.where("text != 0").join(elements, ["host", "path", "vector"], "left_semi")
-        .groupBy("host").agg(F.collect_set("text").alias("template"))
+        sums.where("token is not null").join(elements, ["host", "element", "pages"], "left_semi")
+        .groupBy("host").agg(F.collect_set("token").alias("template"))
     )
+def _main_blocks(page: str | None) -> list[tuple[str, str]]:
+    """(path, text) of the blocks that aren't set aside: those in the article, or all if there is none."""
+    blocks = [(path, text, article) for path, text, article, aside in texts(page or "") if not aside]
+    within = any(article for _, _, article in blocks)
+    return [(path, text) for path, text, article in blocks if article or not within]
+
+
+def _tokens(blocks: list[tuple[str, str]]) -> np.ndarray:
+    return _hashes([f"{path}\0{text}" for path, text in blocks]).view(np.int64)
+
+
 
 
 def main_text(pages: DataFrame) -> DataFrame:
@@ -146,7 +153,7 @@ def main_text(pages: DataFrame) -> DataFrame:
 
     Blocks of text are joined by line breaks, in page order. A page with an article or main element
     has its text there; another page has all that isn't set aside as a menu, header, footer, advert
-    and the like, nor part of its host's template. Null pages have empty text.
+    and the like. Neither has what is part of its host's template. Null pages have empty text.
     """
     host = F.lower(F.regexp_extract("url", r"^[a-zA-Z][a-zA-Z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]*)", 1))
     pages = pages.select("page_id", "url", "html", F.coalesce(host, F.lit("")).alias("host"))
@@ -156,14 +163,10 @@ def main_text(pages: DataFrame) -> DataFrame:
         for batch in batches:
             out = []
             for page, template in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist(), strict=True):
-                blocks = [(text, article) for _, text, article, aside in texts(page or "") if not aside]
-                if any(article for _, article in blocks):
-                    kept = [text for text, article in blocks if article]
-                else:
-                    kept, known = [text for text, _ in blocks], set(template or ())
-                    if known:
-                        kept = [t for t, h in zip(kept, _hashes(kept).view(np.int64).tolist(), strict=True) if h not in known]
-                out.append("\n".join(kept))
+                blocks, known = _main_blocks(page), set(template or ())
+                if known:
+                    blocks = [b for b, token in zip(blocks, _tokens(blocks).tolist(), strict=True) if token not in known]
+                out.append("\n".join(text for _, text in blocks))
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns[:2], pa.array(out, pa.string()), pa.array([len(t) for t in out], pa.int64())], ["page_id", "url", "text", "n_chars"]
             )

@@ -219,6 +219,17 @@ def test_audit_finds_exactly_the_damaged_records(spark):
     left = archive_fixity.warc_records(pages, 100)
     assert archive_fixity.audit(left, left).isEmpty()
     right = left.where("page_id is null or page_id != 120").selectExpr("file", "offset", "if(page_id = 7, 'damaged', digest) digest")
+def test_main_text_leaves_out_templates_within_articles(spark):
+    page = "<body><article><h1>Head {0}</h1><p>Text {0}</p><p>More {0}</p><p>Read our other papers</p></article></body>"
+    rows = [(k, f"http://large.example/{k}", page.format(k)) for k in range(20)]
+    rows += [(100 + k, f"http://small.example/{k}", page.format(k)) for k in range(3)]
+    rows += [(200 + k, f"http://copies.example/{k}", page.format(0)) for k in range(20)]
+    found = {r.page_id: r.text for r in page_text.main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert found[7] == "Head 7\nText 7\nMore 7"
+    assert found[101] == "Head 1\nText 1\nMore 1\nRead our other papers"
+    assert found[207] == "Head 0\nText 0\nMore 0\nRead our other papers"
+
+
     found = {(r.file, r.left_digest is None, r.right_digest) for r in archive_fixity.audit(left, right).collect()}
     assert found == {(0, False, "damaged"), (1, False, None)}
 
