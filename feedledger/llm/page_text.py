@@ -34,29 +34,54 @@ _TAG = re.compile(
     r"|<[!?][^>]*>",
     re.S | re.I,
 )
-_NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
-_HIDDEN = re.compile(r"\bhidden\b(?!\s*=\s*[\"']?false)|display\s*:\s*none", re.I)
+_ATTRIBUTE = re.compile(r"([^\s=/\"'>]+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+)))?")
+_NOT_SHOWN = re.compile(r"\bdisplay\s*:\s*none\b", re.I)
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q ruby rt rp s samp small "
     "span strike strong sub sup time tt u var wbr".split()
 )
-ASIDE = frozenset("nav footer aside form button head menu dialog".split())
-#: Words in class, id or role that mark what isn't the article.
+ASIDE = frozenset("nav footer aside button head menu dialog".split())
+MAIN_NAMES = frozenset(["main", "main-content"])
+#: Whole names in class, id or role that mark what isn't the article.
 ASIDE_NAMES = frozenset(
     "ad ads advert adverts advertisement sponsored promo promotion banner cookie cookies consent notice notices alert "
     "sidebar menu nav navbar navigation breadcrumb breadcrumbs footer comment comments disqus replies related share "
-    "sharing social subscribe newsletter popup modal widget complementary contentinfo search pagination".split()
+    "sharing social subscribe newsletter popup modal widget complementary contentinfo search pagination "
+    "cookie-banner cookie-notice cookie-consent site-footer page-footer main-menu main-nav site-nav comments-area "
+    "comment-list related-posts related-articles share-buttons social-share social-links newsletter-signup".split()
 )
 
 
-def texts(page: str):
-    """Yield (path, text, in the article, set aside) for every block of text of a page.
+class _Beside:
+    """An element that seems to stand beside the article, and how many articles and mains are in it."""
+
+    def __init__(self):
+        self.held = [0, 0]
+
+
+def _attributes(tag: str) -> tuple[set[str], bool]:
+    """The names in a tag's class, id and role, and whether the tag hides its element."""
+    names, hidden = set(), False
+    for m in _ATTRIBUTE.finditer(tag):
+        key, value = m[1].lower(), (m[2] or m[3] or m[4] or "").lower()
+        if key in ("class", "id", "role"):
+            names.update(value.split())
+        hidden = hidden or (key == "hidden" and value != "false") or (key == "style" and bool(_NOT_SHOWN.search(value)))
+    return names, hidden
+
+
+def texts(page: str) -> list[tuple[str, str, bool, bool]]:
+    """(path, text, in the article, set aside) of every block of text of a page.
 
     Blocks end at every element that isn't inline; character references are decoded and white
-    space becomes single spaces.
+    space becomes single spaces. Names set no body, main or article aside, and no element that all
+    articles or mains of the page are in; an article within another, such as a comment, counts as text.
     """
-    stack: list[tuple[str, str, bool, bool]] = [("", "", False, False)]
+    blocks = []
+    # Name, path, in a main, in an article, set aside for sure, and the elements around that seem to be aside.
+    stack: list[tuple[str, str, bool, bool, bool, tuple[_Beside, ...]]] = [("", "", False, False, False, ())]
+    held = [0, 0]
     parts: list[str] = []
     end = 0
     place = stack[0]
@@ -79,7 +104,7 @@ def texts(page: str):
         if breaks and parts:
             text = " ".join(html.unescape("".join(parts)).split())
             if text:
-                yield place[1], text, place[2], place[3]
+                blocks.append((text, place))
             parts = []
         if not tag or tag[1]:
             continue
@@ -89,21 +114,43 @@ def texts(page: str):
                     del stack[k:]
                     break
         elif name not in VOID:
-            attributes = tag[4] or tag[7] or ""
             if name in ("p", "li") and (open_ := [k for k in range(len(stack) - 1, 0, -1) if stack[k][0] in (name, "ul", "ol", "div", "article")]) and stack[open_[0]][0] == name:
                 del stack[open_[0] :]
-            _, path, article, aside = stack[-1]
-            words = {w for m in _NAMES.finditer(attributes) for w in re.split(r"[\s_-]+", (m[1] or m[2] or m[3] or "").lower())}
-            article = article or name in ("article", "main") or "main" in words
-            aside = aside or name in ASIDE or (name == "header" and not article) or bool(words & ASIDE_NAMES) or bool(_HIDDEN.search(attributes))
-            label = name if name in INLINE else f"{name}.{'.'.join(sorted(words))}" if words else name
-            stack.append((name, path if name in INLINE or path.endswith("/" + label) else f"{path}/{label}"[-500:], article, aside))
+            _, path, main, article, aside, beside = stack[-1]
+            names, hidden = _attributes(tag[4] or tag[7] or "")
+            is_main, is_article = name == "main" or bool(names & MAIN_NAMES), name == "article"
+            if not article and (is_main or is_article):
+                for counts in (held, *(b.held for b in beside)):
+                    counts[0] += is_article
+                    counts[1] += is_main
+            elif name == "form" or (names & ASIDE_NAMES and name not in ("html", "body")):
+                beside = (*beside, _Beside())
+            aside = aside or name in ASIDE or (name == "header" and not (main or article)) or (hidden and name not in ("html", "body"))
+            label = re.sub(r"\d+", "", f"{name}.{'.'.join(sorted(names))}") if names and name not in INLINE else name
+            path = path if name in INLINE or path.endswith("/" + label) else f"{path}/{label}"[-500:]
+            stack.append((name, path, main or is_main, article or is_article, aside, beside))
+    around = lambda b: any(n and n == total for n, total in zip(b.held, held, strict=True))
+    return [
+        (path, text, main or article, aside or not all(around(b) for b in beside))
+        for text, (_, path, main, article, aside, beside) in blocks
+    ]
 
 
 def _hashes(values: list[str]) -> np.ndarray:
     return pd.util.hash_array(np.array(values, dtype=object), categorize=False) if values else np.empty(0, np.uint64)
 
 
+def _main_blocks(page: str | None) -> list[tuple[str, str]]:
+    """(path, text) of the blocks that aren't set aside: those in the article, or all if there is none."""
+    blocks = [(path, text, article) for path, text, article, aside in texts(page or "") if not aside]
+    within = any(article for _, _, article in blocks)
+    return [(path, text) for path, text, article in blocks if article or not within]
+
+
+def _tokens(blocks: list[tuple[str, str]]) -> np.ndarray:
+    return _hashes([f"{path}\0{text}" for path, text in blocks]).view(np.int64)
+
+
 def template_texts(pages: DataFrame) -> DataFrame:
     """The texts that belong to a host's template: (host, template), hashes of path and text in an array."""
 
@@ -135,17 +182,6 @@ def template_texts(pages: DataFrame) -> DataFrame:
         sums.where("token is not null").join(elements, ["host", "element", "pages"], "left_semi")
         .groupBy("host").agg(F.collect_set("token").alias("template"))
     )
-def _main_blocks(page: str | None) -> list[tuple[str, str]]:
-    """(path, text) of the blocks that aren't set aside: those in the article, or all if there is none."""
-    blocks = [(path, text, article) for path, text, article, aside in texts(page or "") if not aside]
-    within = any(article for _, _, article in blocks)
-    return [(path, text) for path, text, article in blocks if article or not within]
-
-
-def _tokens(blocks: list[tuple[str, str]]) -> np.ndarray:
-    return _hashes([f"{path}\0{text}" for path, text in blocks]).view(np.int64)
-
-
 
 
 def main_text(pages: DataFrame) -> DataFrame:

@@ -230,6 +230,28 @@ def test_main_text_leaves_out_templates_within_articles(spark):
     assert found[207] == "Head 0\nText 0\nMore 0\nRead our other papers"
 
 
+@pytest.mark.parametrize("page", [
+    "<body class='no-sidebar'><article>{}</article>", "<body class='sidebar'><article>{}</article>", "<article class='has-comments'>{}</article>",
+    "<div style='overflow:hidden'><article>{}</article></div>", "<div class='sidebar'><main>{}</main></div>", "<form><article>{}</article></form>",
+    "<article>{}<div class='comments'><article>x</article></div></article>", "<div class='related'><article>x</article></div><article>{}</article>",
+    "<article>{}<p hidden>x</p><p style='display: none'>x</p><p class='wide ad'>x</p></article>",
+])
+def test_names_set_aside_only_what_is_beside_the_article(page):
+    text = "<h2 id='related-work'>A</h2><p aria-hidden='false'>B</p><h2 id='social-impact'>C</h2>"
+    assert [text for _, text in page_text._main_blocks(page.format(text))] == ["A", "B", "C"]
+
+
+def test_main_text_leaves_out_templates_within_articles(spark):
+    page = "<body><article><h1>Head {0}</h1><p>Text {0}</p><p>More {0}</p><p>Read our other papers</p></article></body>"
+    rows = [(k, f"http://large.example/{k}", page.format(k)) for k in range(20)]
+    rows += [(100 + k, f"http://small.example/{k}", page.format(k)) for k in range(3)]
+    rows += [(200 + k, f"http://copies.example/{k}", page.format(0)) for k in range(20)]
+    found = {r.page_id: r.text for r in page_text.main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert found[7] == "Head 7\nText 7\nMore 7"
+    assert found[101] == "Head 1\nText 1\nMore 1\nRead our other papers"
+    assert found[207] == "Head 0\nText 0\nMore 0\nRead our other papers"
+
+
     found = {(r.file, r.left_digest is None, r.right_digest) for r in archive_fixity.audit(left, right).collect()}
     assert found == {(0, False, "damaged"), (1, False, None)}
 
