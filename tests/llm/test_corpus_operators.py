@@ -93,6 +93,14 @@ def test_links_behind_many_closer_texts_are_kept(spark, monkeypatch):
     assert found == {k: 3 if k == 20 else k for k in range(21)}
 
 
+def test_common_shingles_are_counted_in_any_layout(spark):
+    line = "this line stands below every text"
+    rows = [(k, " ".join(_words(Random(k), "en", 30)) + (f" {line}" if k % 4 else "")) for k in range(40)]
+    texts = spark.createDataFrame(rows, "doc_id long, text string")
+    found = [near_duplicates.common_shingles(texts.repartition(n)) for n in (1, 40)]
+    assert found[0] == found[1] and list(found[0].values()) == pytest.approx([math.log(4 / 3) / math.log(3)] * 2)
+
+
 def test_language_model_counts_and_beats_word_frequencies(documents, texts, nothing):
     named = documents.where("doc_id is not null").dropDuplicates(["doc_id"]).selectExpr(
         "doc_id", "text", "crc32(cast(doc_id as string)) % 5 = 1 held_out", "doc_id % 7 = 0 tuned"
