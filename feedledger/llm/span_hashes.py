@@ -4,6 +4,8 @@ The hash of a text's first i code points is a polynomial in a fixed base, modulo
 these prefix hashes at hand, any two spans compare in one step, and the longest common extension
 of two positions is a binary search. A fingerprint holds the text's length, its hash in two bases
 and the least hashes of its spans of ``SPAN`` code points, from which the likeness of two texts follows.
+Two short texts can share much without sharing such a span, so theirs also hold the least hashes of
+spans of ``SHORT_SPAN`` code points, some of which reach over the text's start and end.
 """
 
 from __future__ import annotations
@@ -18,6 +20,8 @@ from pyspark.sql import functions as F
 PRIME = np.uint64(2**31 - 1)
 BASES = (911_382_323, 972_663_749)
 SPAN = 24
+# Texts of fewer than SHORT_TEXT code points are short.
+SHORT_SPAN, SHORT_TEXT = 4, 96
 SKETCH = 32
 _powers = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
 
@@ -79,16 +83,29 @@ def fingerprint(text: str) -> tuple[str, np.ndarray, PrefixHashes]:
     first = PrefixHashes(points)
     n = len(points)
     second = int((_mod((points.astype(np.uint64) + np.uint64(1)) * powers(n, 1)[:n])).sum() % PRIME)
-    spans = first.spans(SPAN) if n else np.empty(0, np.uint64)
+    sketch = _sketch(first, SPAN)
+    parts = [f"{n:x}", f"{int(first.sums[-1]):08x}{second:08x}", _hex(sketch)]
+    if 0 < n < SHORT_TEXT:
+        # No character has this code point.
+        parts.append(_hex(_sketch(PrefixHashes(np.pad(points, SHORT_SPAN - 1, constant_values=0x110000)), SHORT_SPAN)))
+    return "-".join(parts), sketch, first
+
+
+def _hex(sketch: np.ndarray) -> str:
+    return sketch.astype(">u4").tobytes().hex()
+
+
+def _sketch(prefixes: PrefixHashes, length: int) -> np.ndarray:
+    """The least hashes of a text's spans of ``length`` code points."""
+    n = len(prefixes.sums) - 1
+    spans = prefixes.spans(length) if n else np.empty(0, np.uint64)
     # The scale between texts: spans are raised to the power of their own text's length.
-    spans = _unscaled(spans, n - min(SPAN, n))
+    spans = _unscaled(spans, n - min(length, n))
     spans = spans * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(32)
     if len(spans) > 8 * SKETCH:
         least = np.unique(np.partition(spans, 4 * SKETCH)[: 4 * SKETCH])
         spans = least if len(least) >= SKETCH else spans
-    sketch = np.unique(spans)[:SKETCH]
-    head = f"{n:x}-{int(first.sums[-1]):08x}{second:08x}-"
-    return head + sketch.astype(">u4").tobytes().hex(), sketch, first
+    return np.unique(spans)[:SKETCH]
 
 
 def _unscaled(spans: np.ndarray, power: int) -> np.ndarray:
@@ -100,7 +117,8 @@ def likeness(a: str, b: str) -> float:
     """Estimated share of spans that two fingerprints' texts have in common, 0 to 1."""
     if a == b:
         return 1.0
-    x, y = (np.frombuffer(bytes.fromhex(f.rpartition("-")[2]), ">u4") for f in (a, b))
+    # The last sketch that both have: that of short spans for two short texts.
+    x, y = [(np.frombuffer(bytes.fromhex(s), ">u4") for s in both) for both in zip(a.split("-")[2:], b.split("-")[2:])][-1]
     if not len(x) or not len(y):
         return 0.0
     least = np.union1d(x, y)[:SKETCH]

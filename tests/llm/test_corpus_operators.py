@@ -133,6 +133,14 @@ def test_fingerprints_follow_the_edit(documents, texts, nothing):
     assert span_hashes.fingerprint_documents(nothing).count() == 0
 
 
+@pytest.mark.parametrize("length", [2, 3, 10, 30, 46, 47, 60, 95, 96, 200])
+def test_a_shared_half_shows_at_any_length(length):
+    random = Random(length)
+    text, other = ("".join(random.choices(letters, k=length)) for letters in ("abcdefghijklm", "nopqrstuvwxyz"))
+    prints = [span_hashes.fingerprint(t)[0] for t in (text, text[: length - length // 2] + other[: length // 2], other)]
+    assert span_hashes.likeness(*prints[:2]) > 0 == span_hashes.likeness(prints[0], prints[2])
+
+
 def test_common_extensions_match_plain_comparison():
     random = Random(2)
     a, b = ("".join(random.choices("ab", k=200)) for _ in range(2))
