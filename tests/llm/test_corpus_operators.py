@@ -164,6 +164,17 @@ def test_leaks_are_found_word_for_word_and_changed(spark, documents, nothing):
     assert benchmark_leaks.find_leaks(documents, benchmark.limit(0)).count() == 0
 
 
+def test_leaks_are_found_with_as_few_words_as_accepted(spark, documents):
+    random = Random(8)
+    items = [_words(random, "en", 40) for _ in range(20)]
+    changed = [set(random.sample(range(35), 15)) for _ in items]
+    text = lambda k: " ".join(_words(random, "en", 50) + [random.choice(_words(random, "en", 9)) if n in changed[k] else w for n, w in enumerate(items[k])] + _words(random, "en", 50))
+    leaky = spark.createDataFrame([(900 + k, text(k)) for k in range(20)], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(k, " ".join(w)) for k, w in enumerate(items)], "item_id long, text string")
+    found = benchmark_leaks.find_leaks(documents.select("doc_id", "text").unionByName(leaky), benchmark)
+    assert {(r.doc_id, r.item_id) for r in found.collect()} >= {(900 + k, k) for k in range(20)}
+
+
 def test_patterns_and_field_find_personal_data():
     model = personal_data.train()
     text = 'write to a.b@c.example.org or 10.0.0.1, pay 4111 1111 1111 1111, call +1 (415) 555-0100 or (415) 555-0123; token = "9f86d081884c7d659a2feaa0c55ad015"'
