@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedledger.llm import benchmark_leaks as leaks
-from feedledger.llm import language_id, language_model, mixing, near_duplicates, page_text, personal_data, span_hashes
+from feedledger.llm import language_id, language_model, mixing, near_duplicates, page_text, personal_data, quality_rules, ranked_search, span_hashes
 from feedledger.llm.tables import fold, read
 
 
@@ -57,3 +57,13 @@ def document_mixture(spark: SparkSession, sf_dir: str) -> DataFrame:
     documents = read(spark, sf_dir, "documents")
     columns = ["doc_id", "source", "lang", "topic", "n_tokens", "expected", "copies"]
     return mixing.sample(documents.select("doc_id", "text", "lang", "source")).select(*columns)
+
+
+def best_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The documents that match each benchmark item best."""
+    return ranked_search.search(read(spark, sf_dir, "documents"), read(spark, sf_dir, "benchmark"))
+
+
+def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Quality measures of every document and whether to keep it, given how its host does."""
+    return quality_rules.judge(read(spark, sf_dir, "documents"))
