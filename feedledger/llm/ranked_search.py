@@ -186,8 +186,8 @@ def search_block(documents: DataFrame, queries: Queries, k: int) -> DataFrame:
                     order = np.lexsort([docs, -scores])[:k]
                     best[q] = docs[order], scores[order]
         items = np.repeat(np.array(queries.ids, np.int64), [len(docs) for docs, _ in best])
-        columns = [items, *(np.concatenate([np.empty(0, np.int64), *part]) for part in zip(*best, strict=True))]
-        yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["item_id", "doc_id", "score"])
+        docs, scores = ([np.empty(0, np.int64), *(pair[k] for pair in best)] for k in (0, 1))
+        yield pa.RecordBatch.from_arrays([pa.array(items), pa.array(np.concatenate(docs)), pa.array(np.concatenate(scores))], ["item_id", "doc_id", "score"])
 
     return index.mapInArrow(work, "item_id long, doc_id long, score long")
 
