@@ -33,6 +33,8 @@ HOST_RULES = {
 }
 #: A host is rejected if the shrunk rate of any rule is above this.
 MOST_FAILING = 0.5
+# The prior counts like so many documents at least, even where hosts are all good or all bad.
+LEAST_PRIOR = 2.0
 
 MEASURES = ["n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words"]
 
@@ -118,7 +120,7 @@ def shrunk_rates(measured: DataFrame, rules: dict[str, str]) -> DataFrame:
             spread = total[f"ff_{r}"] - total["n"] * mean**2 - (total["hosts"] - 1) * chance
             room = total["n"] - total["nn"] / total["n"]
             alike = spread / (room * chance) if room * chance > 0 else 0.0
-            weight = min(1 / alike - 1, total["n"]) if 0 < alike < 1 else 0.0 if alike >= 1 else total["n"]
+            weight = max(min(1 / alike - 1, total["n"]) if alike > 0 else total["n"], LEAST_PRIOR)
             failing = weight * mean
         rates.append(((F.col(r) + failing) / (n + weight)).alias(r))
     return hosts.select("host", "n_docs", *rates)
