@@ -15,6 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, DoubleType, StringType, StructField, StructType
 
 from feedledger.llm.wordhash import chunks
 
@@ -99,7 +100,10 @@ def learn(documents: DataFrame) -> tuple[list[str], np.ndarray, np.ndarray]:
 
 
 def decode(predictions: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The language with the least logistic loss for each row of log odds, and its share of belief."""
+    """The language with the least logistic loss for each row of log odds, and its share of belief.
+
+    The first language in the order of their names wins a tie.
+    """
     loss = np.stack([np.logaddexp(0, -predictions * code).sum(axis=1) for code in codes], axis=1)
     # A position tells less about each language the more positions there are.
     belief = np.exp((loss.min(axis=1, keepdims=True) - loss) * 2 / max(1, codes.shape[1]))
@@ -135,6 +139,6 @@ def identify(documents: DataFrame, model: tuple[list[str], np.ndarray, np.ndarra
                 [*columns, "lang_pred", "score", "ambiguous"],
             )
 
-    kinds = "".join(f"`{c}` {documents.schema[c].dataType.simpleString()}, " for c in columns)
-    read = documents.select(F.col("text").alias("_text"), *columns)
-    return read.mapInArrow(predict, f"{kinds}lang_pred string, score double, ambiguous boolean")
+    carried = documents.select(*columns).schema.fields
+    added = [StructField("lang_pred", StringType()), StructField("score", DoubleType()), StructField("ambiguous", BooleanType())]
+    return documents.select("text", *columns).mapInArrow(predict, StructType([*carried, *added]))

@@ -19,8 +19,9 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
-from feedledger.llm.tables import stored
+from feedledger.llm.tables import stored, whole_rows
 from feedledger.llm.wordhash import LETTERS_DIGITS, chunks, hashed_words
 
 DIMENSIONS = 32
@@ -78,20 +79,18 @@ def find_topics(documents: DataFrame, topics: int = 8) -> Topics:
 
 
 def with_topics(documents: DataFrame, topics: Topics, *columns: str) -> DataFrame:
-    """The ``columns`` of ``documents`` with ``topic`` and ``n_tokens``, which replace columns of these names."""
-    names = [c for c in columns if c not in ("topic", "n_tokens")]
+    """The ``columns`` of ``documents`` (text, lang, ...) with ``topic`` and ``n_tokens``."""
 
     def assign(batches):
         for batch in batches:
             features, tokens = _features(batch.column(1))
             topic = topics.nearest(features, batch.column(0).to_pylist())
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns[2:], pa.array(topic.astype(np.int32)), pa.array(tokens)], [*names, "topic", "n_tokens"]
+                [*batch.columns[2:], pa.array(topic.astype(np.int32)), pa.array(tokens)], [*columns, "topic", "n_tokens"]
             )
 
-    kinds = "".join(f"`{c}` {documents.schema[c].dataType.simpleString()}, " for c in names)
-    read = documents.select(F.col("lang").alias("_lang"), F.col("text").alias("_text"), *names)
-    return read.mapInArrow(assign, f"{kinds}topic int, n_tokens long")
+    added = [StructField("topic", IntegerType()), StructField("n_tokens", LongType())]
+    return documents.select("lang", "text", *columns).mapInArrow(assign, StructType([*documents.select(*columns).schema.fields, *added]))
 
 
 def tempered(cells: DataFrame, column: str, power: float) -> DataFrame:
@@ -142,16 +141,18 @@ def sample(documents: DataFrame, power: float = 0.7, keep_all: bool = False, see
     least, so none is lost. Nulls in lang and source are classes of their own.
     """
     topics = find_topics(documents)
-    placed = with_topics(documents, topics, *documents.columns)
+    packed = documents.select("doc_id", "text", "lang", "source", whole_rows(documents))
+    placed = with_topics(packed, topics, "doc_id", "source", "lang", "row")
     cells = stored(
         with_topics(documents, topics, "source", "lang").groupBy(*MARGINS).agg(F.sum("n_tokens").alias("tokens")), "cells"
     )
-    rated = stored(rake(cells, {c: tempered(cells, c, power) for c in MARGINS}), "rates")
-    least = rated.agg(F.min("rate")).first()[0] if keep_all else 1.0
-    rates = rated.select(*(F.col(c).alias(f"_{c}") for c in MARGINS), (F.col("rate") / (least or 1.0)).alias("expected"))
+    cell_rates = stored(rake(cells, {c: tempered(cells, c, power) for c in MARGINS}), "rates")
+    least = cell_rates.agg(F.min("rate")).first()[0] if keep_all else 1.0
+    rates = cell_rates.select(*(F.col(c).alias(f"_{c}") for c in MARGINS), (F.col("rate") / (least or 1.0)).alias("expected"))
     same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in MARGINS]
     chance = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1 << 30)) / float(1 << 30)
-    return (
-        placed.drop("expected", "copies").join(rates, same, "left").drop(*(f"_{c}" for c in MARGINS))
-        .withColumn("copies", (F.floor("expected") + (chance < F.col("expected") % 1).cast("int")).cast("int"))
-    )
+    rated = placed.join(rates, same, "left")
+    copies = (F.floor("expected") + (chance < F.col("expected") % 1).cast("int")).cast("int").alias("copies")
+    added = ("topic", "n_tokens", "expected", "copies")
+    kept = [F.col("row").getField(c).alias(c) for c in documents.columns if c not in added]
+    return rated.select(*kept, "topic", "n_tokens", "expected", copies)

@@ -38,3 +38,8 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 def fold(doc_id: Column, folds: int) -> Column:
     """Which of ``folds`` parts a document falls in, by the CRC-32 of its id as text."""
     return F.crc32(F.coalesce(doc_id.cast("string"), F.lit("")).cast("binary")) % folds
+
+
+def whole_rows(df: DataFrame) -> Column:
+    """All columns of ``df`` in one, ``row``, so that no added column can clash with theirs."""
+    return F.struct(*(F.col(f"`{c}`") for c in df.columns)).alias("row")
