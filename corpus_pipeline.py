@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedledger.llm import benchmark_leaks, language_id, mixing, near_duplicates, personal_data
-from feedledger.llm.tables import bound_batches, read, stored
+from feedledger.llm.tables import bound_batches, read, stored, whole_rows
 
 #: What it takes to overrule a document's language: the prediction's score, and characters of text.
 SURE, JUDGED_CHARS = 1 - 1e-6, 200
@@ -18,7 +18,8 @@ SURE, JUDGED_CHARS = 1 - 1e-6, 200
 
 def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """``docs`` without the rows of some ids. The ids are written first, so that few are broadcast."""
-    return docs.join(stored(ids.select("doc_id").distinct(), "dropped-ids"), "doc_id", "left_anti").select(*docs.columns)
+    dropped = stored(ids.select("doc_id").distinct(), "dropped-ids")
+    return docs.join(dropped, docs["doc_id"] == dropped["doc_id"], "left_anti")
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -29,11 +30,11 @@ def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
     """
     bound_batches(spark)
     worded = docs.where(F.col("text").rlike(r"\p{L}"))
-    found = language_id.identify(worded, language_id.learn(docs), *docs.columns)
+    found = language_id.identify(worded.select("text", "lang", whole_rows(worded)), language_id.learn(docs), "lang", "row")
     clear = (F.col("lang_pred") != language_id.UNDETERMINED) & ~F.col("ambiguous")
-    wrong = clear & (F.col("score") >= SURE) & (F.length("text") >= JUDGED_CHARS)
+    wrong = clear & (F.col("score") >= SURE) & (F.length("row.text") >= JUDGED_CHARS)
     lang = F.when(F.col("lang").isNull() & clear | wrong, F.col("lang_pred")).otherwise(F.col("lang"))
-    return found.withColumn("lang", lang).select(*docs.columns)
+    return found.select(*(lang.alias(c) if c == "lang" else F.col("row").getField(c).alias(c) for c in docs.columns))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -41,13 +42,13 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     classes = near_duplicates.near_duplicate_classes(docs)
     kept = _without(docs, classes.where("doc_id != class_id"))
     repeated = stored(kept.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id"), "repeated-ids")
-    once = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return kept.join(repeated, "doc_id", "left_anti").unionByName(once).select(*docs.columns)
+    same = kept["doc_id"] == repeated["doc_id"]
+    return kept.join(repeated, same, "left_anti").union(kept.join(repeated, same, "left_semi").dropDuplicates(["doc_id"]))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold a benchmark item."""
-    return _without(docs, benchmark_leaks.find_leaks(docs, read(spark, sf_dir, "benchmark")))
+    """Drop documents that hold a benchmark item. Items of a few words, which any text may have by chance, don't count."""
+    return _without(docs, benchmark_leaks.find_leaks(docs, read(spark, sf_dir, "benchmark"), benchmark_leaks.ANSWER_WORDS))
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
