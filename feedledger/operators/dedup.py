@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedledger import spec
+from feedledger.session import BROADCAST_MAX_ROWS
 
 _RECORD_BITS = 32
 _MAX_RECORD_NO = (1 << _RECORD_BITS) - 1
@@ -57,9 +58,19 @@ def first_in_file(samples: DataFrame) -> DataFrame:
     return picked
 
 
-def new_rows(batch: DataFrame, history: DataFrame) -> DataFrame:
-    """Batch rows whose five-column key is not stored; stored keys drop whatever their values."""
-    return batch.join(history.select(*spec.KEY), spec.KEY, "left_anti").select(*batch.columns)
+def new_rows(batch: DataFrame, history: DataFrame, most_rows: int | None = None) -> DataFrame:
+    """Batch rows whose five-column key is not stored; stored keys drop whatever their values.
+
+    ``most_rows`` says how many rows the batch has at most. If they are few, their keys are sent to
+    the history, which stays where it is: only stored keys that the batch also has come back. A
+    larger batch, or one of unknown size, is shuffled together with the history's keys.
+    """
+    keys = history.select(*spec.KEY)
+    if most_rows is not None and most_rows <= BROADCAST_MAX_ROWS:
+        found = keys.join(F.broadcast(batch.select(*spec.KEY)), spec.KEY, "left_semi")
+        # The history has each key once, so no more come back than were sent.
+        return batch.join(F.broadcast(found), spec.KEY, "left_anti").select(*batch.columns)
+    return batch.join(keys, spec.KEY, "left_anti").select(*batch.columns)
 
 
 def already_stored(samples: DataFrame, history: DataFrame) -> DataFrame:

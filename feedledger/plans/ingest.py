@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from feedledger import spec
 from feedledger.operators import audit, dedup, records
 from feedledger.session import join_small, with_landing_order
-from feedledger.sources.history import QUARANTINE_SCHEMA, HistoryStore, as_history
+from feedledger.sources.history import QUARANTINE_SCHEMA, HistoryStore, as_history, kind_dir
 
 
 def _counts_frame(spark: SparkSession, row: dict) -> DataFrame:
@@ -71,7 +71,7 @@ def load_file(
         "reject_reason",
         valid_flag.alias("valid"),
     ).write.partitionBy("valid").parquet(split_dir)
-    rejects_dir = f"{staging}/rejects"
+    rejects_dir = kind_dir(staging, "rejects")
     if store.fs.exists(f"{split_dir}/valid=false"):
         store.fs.rename(f"{split_dir}/valid=false", rejects_dir)
     else:
@@ -96,7 +96,7 @@ def load_file(
         stamped = records.stamp_poll_time(classified).limit(0)
     total = stamped.count()
     firsts = dedup.first_in_file(stamped)
-    fresh = dedup.new_rows(firsts, store.read())
+    fresh = dedup.new_rows(firsts, store.read(), total)
     candidate_dir = f"{staging}/candidates"
     as_history(fresh).write.parquet(candidate_dir)
     staged = spark.read.parquet(candidate_dir)
@@ -106,13 +106,13 @@ def load_file(
     n_new, n_nan = int(check["n"]), int(check["nan"])
     _require_storable(store, staged, staging)
     counts.update(total=total, skipped=total - n_new)
-    store.fs.delete(f"{staging}/rows")
+    store.fs.delete(kind_dir(staging, "rows"))
     if n_nan > 0:
         counts.update(status=spec.STATUS_FAILED, inserted=0)
         store.fs.delete(candidate_dir)
     else:
         counts.update(status=spec.STATUS_LOADED, inserted=n_new)
-        store.fs.rename(candidate_dir, f"{staging}/rows")
+        store.fs.rename(candidate_dir, kind_dir(staging, "rows"))
     store.fs.delete(split_dir)
     if retried and n_nan > 0:
         store.discard(staging)
@@ -175,7 +175,7 @@ def backfill_snapshots(store: HistoryStore, files: DataFrame, feed_records: Data
     """
     spark = store.spark
     numbered = with_landing_order(files)
-    published = {int(name[2:]) for name in store.batch_names() if name[2:].isdigit()}
+    published = {int(name) for name in store.batch_names() if name.isdigit()}
     pending = numbered.filter(~F.col("file_id").isin(list(published))) if published else numbered
     if pending.limit(1).count() == 0:
         return store.read_counts()
@@ -191,7 +191,7 @@ def backfill_snapshots(store: HistoryStore, files: DataFrame, feed_records: Data
         for kind in ("rows", "rejects", "counts"):
             part = f"{work}/{kind}/batch={file_id}"
             if store.fs.exists(part):
-                store.fs.rename(part, f"{batch_dir}/{kind}")
+                store.fs.rename(part, kind_dir(batch_dir, kind))
         store.publish(batch_dir, str(file_id))
     store.fs.delete(work)
     return store.read_counts()
@@ -403,7 +403,7 @@ def history_append(
     batch = f"append-{file_id}"
     if not store.has_batch(batch):
         staging = store.stage(batch, fresh)
-        staged = store.spark.read.parquet(f"{staging}/rows")
+        staged = store.spark.read.parquet(kind_dir(staging, "rows"))
         bad = staged.filter(
             F.isnan(spec.VALUE) | F.greatest(*[F.col(c).isNull() for c in spec.HISTORY_COLUMNS])
         ).limit(1).count()
@@ -431,7 +431,7 @@ def load_samples(
     ordered = samples.select(*spec.HISTORY_COLUMNS, order.alias("_source_order"))
     total = ordered.count()
     firsts = dedup.first_per_key(ordered, F.col("_source_order")).drop("_source_order")
-    fresh = dedup.new_rows(firsts, store.read())
+    fresh = dedup.new_rows(firsts, store.read(), total)
     staging = store.stage(batch, None)
     candidate_dir = f"{staging}/candidates"
     as_history(fresh).write.parquet(candidate_dir)
@@ -452,7 +452,7 @@ def load_samples(
         counts.update(status=spec.STATUS_FAILED, inserted=0)
     else:
         counts.update(status=spec.STATUS_LOADED, inserted=n_new)
-        store.fs.delete(f"{staging}/rows")
-        store.fs.rename(candidate_dir, f"{staging}/rows")
+        store.fs.delete(kind_dir(staging, "rows"))
+        store.fs.rename(candidate_dir, kind_dir(staging, "rows"))
     store.publish(staging, batch, _counts_frame(spark, counts))
     return counts

@@ -2,10 +2,13 @@
 
 Layout under ``root``::
 
-    gen=00000/b-<batch>/rows/     samples stored by one load
-    gen=00000/b-<batch>/counts/   that load's counts row
-    gen=00001-<attempt>/_COMPLETE a compacted generation, complete once the marker exists
-    _staging/...                  work in progress, hidden from readers
+    gen=00000/batch=<batch>/kind=rows/    samples stored by one load
+    gen=00000/batch=<batch>/kind=counts/  that load's counts row
+    gen=00001-<attempt>/_COMPLETE         a compacted generation, complete once the marker exists
+    _staging/...                          work in progress, hidden from readers
+
+A generation is one table partitioned by batch and kind, so Spark lists all batches at once,
+with a job of its own if there are many, and reads only files of the kind asked for.
 
 A load writes its rows and counts under ``_staging`` and publishes them with one directory
 rename, so readers see the old history or the new one, never part of a batch. A batch name
@@ -23,13 +26,20 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from feedledger import spec
 from feedledger.sources.storage import FileSystem
 
 _MARKER = "_COMPLETE"
-_COMPACTED = "b-compacted"
-QUARANTINE_SCHEMA = "file_id long, record_no long, record string, reject_reason string"
+_COMPACTED = "compacted"
+QUARANTINE_SCHEMA = StructType().add("file_id", "long").add("record_no", "long").add("record", "string").add("reject_reason", "string")
+_PARTITIONS = StructType().add("batch", "string").add("kind", "string")
+
+
+def kind_dir(folder: str, kind: str) -> str:
+    """Where the folder of a batch, staged or published, holds its rows, counts or rejects."""
+    return f"{folder}/kind={kind}"
 
 
 def empty_history(spark: SparkSession) -> DataFrame:
@@ -57,6 +67,7 @@ class HistoryStore:
         self.root = root.rstrip("/")
         self.base = base
         self.fs = FileSystem(spark, self.root)
+        self._compacted_names: dict[str, set[str]] = {}
 
     # -- layout ---------------------------------------------------------------------------
     def _current(self) -> str:
@@ -71,26 +82,39 @@ class HistoryStore:
     def current_generation(self) -> int:
         return int(self._current().removeprefix("gen=").split("-")[0])
 
-    def _folders(self) -> list[str]:
-        return [n for n in self.fs.list_names(self._gen_dir()) if n.startswith("b-")]
+    def _batch_dir(self, batch: str) -> str:
+        return f"{self._gen_dir()}/batch={batch}"
+
+    def _old_names(self) -> set[str]:
+        """The batches that were compacted into the current generation, read once."""
+        gen_dir = self._gen_dir()
+        if gen_dir not in self._compacted_names:
+            path = kind_dir(f"{gen_dir}/batch={_COMPACTED}", "names")
+            names = self.spark.read.schema("name string").parquet(path).collect() if self.fs.exists(path) else []
+            self._compacted_names = {gen_dir: {r["name"] for r in names}}
+        return self._compacted_names[gen_dir]
 
     def batch_names(self) -> list[str]:
         """Every batch ever published, those that were compacted included."""
-        compacted = f"{self._gen_dir()}/{_COMPACTED}/names"
-        old = self.spark.read.schema("name string").parquet(compacted).collect() if self.fs.exists(compacted) else []
-        return sorted({*(n for n in self._folders() if n != _COMPACTED), *(r["name"] for r in old)})
+        folders = [n.removeprefix("batch=") for n in self.fs.list_names(self._gen_dir()) if n.startswith("batch=")]
+        return sorted({n for n in folders if n != _COMPACTED} | self._old_names())
 
     def has_batch(self, batch: str) -> bool:
-        return self.fs.exists(f"{self._gen_dir()}/b-{batch}") or f"b-{batch}" in self.batch_names()
+        return self.fs.exists(self._batch_dir(batch)) or batch in self._old_names()
 
     # -- reading --------------------------------------------------------------------------
-    def read_parts(self, kind: str, schema) -> DataFrame | None:
+    def read_parts(self, kind: str, schema: StructType) -> DataFrame | None:
+        """What all batches hold of a kind; None if nothing was ever published."""
         gen_dir = self._gen_dir()
-        paths = [f"{gen_dir}/{b}/{kind}" for b in self._folders()]
-        paths = [p for p in paths if self.fs.exists(p)]
-        if not paths:
+        if not self.fs.exists(gen_dir):
             return None
-        return self.spark.read.schema(schema).parquet(*paths)
+        parts = self.spark.read.schema(StructType([*schema.fields, *_PARTITIONS])).parquet(gen_dir)
+        return parts.where(F.col("kind") == kind).select(*schema.names)
+
+    def read_batch(self, batch: str) -> DataFrame:
+        """The samples that one batch stored; none if it was compacted or stored nothing."""
+        path = kind_dir(self._batch_dir(batch), "rows")
+        return self.spark.read.schema(spec.HISTORY_SCHEMA).parquet(path) if self.fs.exists(path) else empty_history(self.spark)
 
     def read(self) -> DataFrame:
         """The stored samples: the base table (generation 0 only) plus every published batch."""
@@ -128,22 +152,22 @@ class HistoryStore:
     def stage(self, batch: str, rows: DataFrame | None) -> str:
         """A fresh staging folder for a batch, holding its rows if given (not yet visible).
 
-        A batch without a ``rows`` folder stores nothing; readers skip the missing folder.
+        A batch without a folder for rows stores nothing; readers skip the missing folder.
         """
         staging = self.staging_dir(batch)
         if rows is None:
             self.fs.mkdirs(staging)
         else:
-            as_history(rows).write.parquet(f"{staging}/rows")
+            as_history(rows).write.parquet(kind_dir(staging, "rows"))
         return staging
 
     def publish(self, staging: str, batch: str, counts: DataFrame | None = None) -> bool:
         """Make a staged batch visible with one rename; false if the batch was already published."""
         if counts is not None:
-            counts.write.parquet(f"{staging}/counts")
+            counts.write.parquet(kind_dir(staging, "counts"))
         gen_dir = self._gen_dir()
         self.fs.mkdirs(gen_dir)
-        target = f"{gen_dir}/b-{batch}"
+        target = self._batch_dir(batch)
         if self.has_batch(batch):
             self.fs.delete(staging)
             return False
@@ -180,14 +204,14 @@ class HistoryStore:
         (
             rows.repartitionByRange(n_files, spec.POLL, spec.COUNTY, *[c for c in spec.KEY if c != spec.COUNTY])
             .sortWithinPartitions(spec.POLL, *spec.SERIES)
-            .write.parquet(f"{staging}/rows")
+            .write.parquet(kind_dir(staging, "rows"))
         )
-        counts.write.parquet(f"{staging}/counts")
-        self.read_rejects().write.parquet(f"{staging}/rejects")
-        self.spark.createDataFrame([(n,) for n in self.batch_names()], "name string").coalesce(1).write.parquet(f"{staging}/names")
+        counts.write.parquet(kind_dir(staging, "counts"))
+        self.read_rejects().write.parquet(kind_dir(staging, "rejects"))
+        self.spark.createDataFrame([(n,) for n in self.batch_names()], "name string").coalesce(1).write.parquet(kind_dir(staging, "names"))
         gen_dir = f"{self.root}/gen={new_gen:05d}-{uuid.uuid4().hex[:12]}"
         self.fs.mkdirs(gen_dir)
-        if not self.fs.rename(staging, f"{gen_dir}/{_COMPACTED}"):
+        if not self.fs.rename(staging, f"{gen_dir}/batch={_COMPACTED}"):
             raise OSError(f"could not publish the compacted history in {gen_dir}")
         self.fs.create_marker(f"{gen_dir}/{_MARKER}")
         return new_gen

@@ -9,7 +9,7 @@ from feeds import HEADER, landed
 from feedledger import spec
 from feedledger.operators import records, report
 from feedledger.plans import ingest
-from feedledger.sources.history import HistoryStore
+from feedledger.sources.history import HistoryStore, kind_dir
 
 T = "2024-07-01 12:00:00.000000"
 # Made-up snapshot: a repeated key, a quoted site name, a same-date tie, an empty site name,
@@ -213,7 +213,7 @@ def test_a_load_breaking_a_constraint_publishes_nothing(spark, scratch):
     twice = spark.createDataFrame([row, row], spec.HISTORY_SCHEMA)
     staging = store.stage("bad", twice)
     with pytest.raises(ValueError, match="duplicate_key"):
-        ingest._require_storable(store, spark.read.parquet(f"{staging}/rows"), staging)
+        ingest._require_storable(store, spark.read.parquet(kind_dir(staging, "rows")), staging)
     assert store.read().count() == 0 and not store.has_batch("bad")
 
 

@@ -4,7 +4,9 @@ import re
 
 import pytest
 
+from feedledger.operators import dedup
 from feedledger.plans import table_jobs
+from feedledger.sources.history import HistoryStore
 
 
 def _plan(df) -> str:
@@ -31,3 +33,28 @@ def test_first_per_key_is_a_hash_aggregate(spark, small_dir):
 def test_no_python_evaluation_in_plans(spark, small_dir, name):
     plan = _plan(getattr(table_jobs, name)(spark, small_dir))
     assert "EvalPython" not in plan and "PythonUDF" not in plan
+
+
+def test_a_small_batch_does_not_shuffle_the_history(spark, small_dir):
+    history = spark.read.parquet(f"{small_dir}/sample_history.parquet")
+    rows = history.limit(50).toPandas()
+    rows.loc[:19, "site_name"] += " (new)"
+    batch = spark.createDataFrame(rows, history.schema)
+    probing = dedup.new_rows(batch, history, 50)
+    assert "Exchange hashpartitioning" not in _plan(probing)
+    assert "Exchange hashpartitioning" in _plan(dedup.new_rows(batch.hint("merge"), history))
+    assert sorted(probing.collect()) == sorted(dedup.new_rows(batch, history).collect())
+    assert probing.count() == 20
+
+
+def test_a_store_of_many_batches_is_listed_at_once(spark, scratch, small_dir, monkeypatch):
+    store = HistoryStore(spark, f"{scratch}/history")
+    history = spark.read.parquet(f"{small_dir}/sample_history.parquet").limit(40).toPandas()
+    for k in range(40):
+        store.append(spark.createDataFrame(history[k : k + 1]), f"load {k}")
+    asked = []
+    exists = store.fs.exists
+    monkeypatch.setattr(store.fs, "exists", lambda path: asked.append(path) or exists(path))
+    assert store.read().count() == 40
+    assert not any("batch=" in path for path in asked)
+    assert store.batch_names() == sorted(f"load {k}" for k in range(40))
