@@ -5,12 +5,14 @@ import re
 
 import pytest
 from feeds import HEADER, at, landed
+from pyspark.sql import functions as F
 
+from feedledger.operators import report
 from feedledger import spec
 from feedledger.operators import records, report
 from feedledger.plans import ingest, table_jobs
 from feedledger.sources.history import HistoryStore
-from feedledger.streaming.ingest_stream import publish_notices
+from feedledger.streaming.ingest_stream import StreamingIngest, lay_out_records, publish_notices
 
 T = "2024-07-01 10:00:00.000"
 
@@ -108,3 +110,27 @@ def test_record_parsing_is_small_enough_to_be_compiled(spark, small_dir, job):
         spark.conf.set("spark.sql.adaptive.enabled", adaptive)
     # The JVM never compiles methods of over 8,000 bytes.
     assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code))) < 8000
+
+
+def test_a_stream_updates_its_report_from_the_last_one(spark, small_dir, scratch):
+    table = lambda name: spark.read.parquet(f"{small_dir}/{name}.parquet")
+    files, counties, pathogens = table("feed_files"), table("watch_counties"), table("watch_pathogens")
+    store = HistoryStore(spark, f"{scratch}/history", base=table("sample_history"))
+    stream = StreamingIngest(store, files, counties, pathogens, f"{scratch}/notices", f"{scratch}/records", f"{scratch}/checkpoint")
+    records = table("feed_records")
+    lay_out_records(spark, records, stream.notice_dir, stream.record_dir)
+    one = files.orderBy("file_id").first()["file_id"]
+    own = stream._records(one)
+    assert sorted(own.collect()) == sorted(records.where(F.col("file_id") == one).select(*own.columns).collect())
+    assert stream._records(-1).isEmpty()
+    assert all("/file_id=" in path and f"file_id={one}/" in path for path in own.inputFiles())
+    publish_notices(spark, files, stream.notice_dir, only={1, 2, 3})
+    whole = []
+    read = store.read
+    store.read = lambda: whole.append(1) or read()
+    stream.run_available()
+    # Each load looks its keys up in the history; only the first report reads it too.
+    assert len(whole) <= 4
+    assert stream.latest_report().collect() == report.latest_change(read(), counties, pathogens).collect()
+    lay_out_records(spark, records, stream.notice_dir, stream.record_dir)
+    assert sorted(stream._records(one).collect()) == sorted(own.collect())
