@@ -11,6 +11,7 @@ A text's pages are among those of its element, so the two are in one class if th
 
 from __future__ import annotations
 
+import hashlib
 import html
 import re
 
@@ -28,7 +29,8 @@ LEAST_PAGES = 8
 
 _TAG = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style|noscript|template|textarea|svg|iframe|select|title)\b[^>]*>.*?(?:</\1\s*>|\Z)"
+    # Elements without text to read. Those of the inner group run to the end of the page if they aren't closed.
+    r"|<((script|style|textarea|iframe|title)|noscript|template|svg|select)(?=[\s>])[^>]*(?<!/)>.*?(?:</\1\s*>|(?(2)\Z|(?!)))"
     r"|<(/?)([a-zA-Z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^'\">])*+)>"
     r"|<(/?)([a-zA-Z][^\s/>]*)([^>]*)>"
     r"|<[!?][^>]*>",
@@ -36,12 +38,18 @@ _TAG = re.compile(
 )
 _ATTRIBUTE = re.compile(r"([^\s=/\"'>]+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+)))?")
 _NOT_SHOWN = re.compile(r"\bdisplay\s*:\s*none\b", re.I)
-VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+#: Elements that hold nothing, and tags of those above that are closed in themselves or never.
+VOID = frozenset(
+    "area base br col embed hr img input link meta param source track wbr "
+    "script style textarea iframe title noscript template svg select".split()
+)
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6 hgroup".split())
+OPTIONS = frozenset("option optgroup".split())
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q ruby rt rp s samp small "
     "span strike strong sub sup time tt u var wbr".split()
 )
-ASIDE = frozenset("nav footer aside button head menu dialog".split())
+ASIDE = frozenset("nav footer aside button head menu dialog option optgroup".split())
 MAIN_NAMES = frozenset(["main", "main-content"])
 #: Whole names in class, id or role that mark what isn't the article.
 ASIDE_NAMES = frozenset(
@@ -77,6 +85,7 @@ def texts(page: str) -> list[tuple[str, str, bool, bool]]:
     Blocks end at every element that isn't inline; character references are decoded and white
     space becomes single spaces. Names set no body, main or article aside, and no element that all
     articles or mains of the page are in; an article within another, such as a comment, counts as text.
+    Of a header within the article only the headings are text, not its bylines and links.
     """
     blocks = []
     # Name, path, in a main, in an article, set aside for sure, and the elements around that seem to be aside.
@@ -91,16 +100,16 @@ def texts(page: str) -> list[tuple[str, str, bool, bool]]:
             parts.append(part)
             place = stack[-1] if stack[-1][0] not in INLINE or len(parts) == 1 else place
         end = tag.end() if tag else end
-        name = ((tag[3] or tag[6] or "") if tag else "end").lower()
+        name = ((tag[4] or tag[7] or "") if tag else "end").lower()
         if not name and not (tag and tag[1]):
             continue
         if name in INLINE and name != "br":
-            closing, breaks = bool(tag[2] or tag[5]), False
+            closing, breaks = bool(tag[3] or tag[6]), False
         elif name == "br":
             parts.append(" ")
             continue
         else:
-            closing, breaks = bool(tag and (tag[2] or tag[5])), True
+            closing, breaks = bool(tag and (tag[3] or tag[6])), True
         if breaks and parts:
             text = " ".join(html.unescape("".join(parts)).split())
             if text:
@@ -116,8 +125,10 @@ def texts(page: str) -> list[tuple[str, str, bool, bool]]:
         elif name not in VOID:
             if name in ("p", "li") and (open_ := [k for k in range(len(stack) - 1, 0, -1) if stack[k][0] in (name, "ul", "ol", "div", "article")]) and stack[open_[0]][0] == name:
                 del stack[open_[0] :]
+            while stack[-1][0] in OPTIONS and name not in OPTIONS:
+                stack.pop()
             _, path, main, article, aside, beside = stack[-1]
-            names, hidden = _attributes(tag[4] or tag[7] or "")
+            names, hidden = _attributes(tag[5] or tag[8] or "")
             is_main, is_article = name == "main" or bool(names & MAIN_NAMES), name == "article"
             if not article and (is_main or is_article):
                 for counts in (held, *(b.held for b in beside)):
@@ -125,9 +136,15 @@ def texts(page: str) -> list[tuple[str, str, bool, bool]]:
                     counts[1] += is_main
             elif name == "form" or (names & ASIDE_NAMES and name not in ("html", "body")):
                 beside = (*beside, _Beside())
-            aside = aside or name in ASIDE or (name == "header" and not (main or article)) or (hidden and name not in ("html", "body"))
+            if name in HEADINGS and aside == "header":
+                aside = False
+            if name == "header" and not aside:
+                aside = "header" if main or article else True
+            aside = aside or name in ASIDE or (hidden and name not in ("html", "body"))
             label = re.sub(r"\d+", "", f"{name}.{'.'.join(sorted(names))}") if names and name not in INLINE else name
-            path = path if name in INLINE or path.endswith("/" + label) else f"{path}/{label}"[-500:]
+            path = path if name in INLINE or path.endswith("/" + label) else f"{path}/{label}"
+            if len(path) > 500:
+                path = f"{hashlib.sha256(path.encode()).hexdigest()}/{label[-100:]}"
             stack.append((name, path, main or is_main, article or is_article, aside, beside))
     around = lambda b: any(n and n == total for n, total in zip(b.held, held, strict=True))
     return [

@@ -252,6 +252,17 @@ def test_names_set_aside_only_what_is_beside_the_article(page):
     assert [text for _, text in page_text._main_blocks(page.format(text))] == ["A", "B", "C"]
 
 
+@pytest.mark.parametrize("page", [
+    "<article><p>A</p><svg-icon>B</svg-icon><p>C</p></article>", "<article><p>A</p><title-bar>B</title-bar><p>C</p>", "<article>A<script-x><p>B</p></script-x><p>C",
+    "<article><p>A</p><svg/><p>B</p><svg width='9' /><p>C</p>", "<article><p>A<p>B</p><select><option>x<option>y<p>C</p></article>",
+    "<article><p>A</p><svg><title>x</title></svg><p>B</p><select name='x'><option>x</option></select><p>C</p>", "<article>A<p>B</p><template><p>C</p>",
+    "<article><header><h1>A</h1><p>by x</p></header><p>B</p><p>C</p></article>", "<header><h1>x</h1></header><article><p>A<script src='x'/><p>B<p>C",
+    "<article><p>A<p>B<p>C</p><script>x", "<article>" + "<div class='a'><span><section>" * 200 + "<p>A<p>B<p>C",
+])
+def test_tags_that_are_not_closed_or_only_begin_alike_lose_no_text(page):
+    assert [text for _, text in page_text._main_blocks(page)] == ["A", "B", "C"]
+
+
 def test_entries_hold_from_their_date(spark):
     day = lambda d: datetime(2024, 1, d)
     entries = [("bad.example", "block", day(5)), ("bad.example", "remove", day(10)), ("ok.bad.example", "allow", day(1)), (None, "block", day(1))]
