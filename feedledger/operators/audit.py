@@ -245,7 +245,7 @@ def duplicate_files(files: DataFrame, feed_records: DataFrame) -> DataFrame:
     group, so only exact copies are reported.
     """
     h1 = F.xxhash64("record_no", "record").cast("decimal(38,0)")
-    h2 = F.hash("record", "record_no").cast("decimal(38,0)")
+    h2 = F.xxhash64("record", "record_no", F.lit("second")).cast("decimal(38,0)")
     content = feed_records.groupBy("file_id").agg(
         F.count(F.lit(1)).alias("n_records"), F.sum(h1).alias("h1"), F.sum(h2).alias("h2")
     )

@@ -132,3 +132,33 @@ def feed_coverage(files: DataFrame, valid: DataFrame) -> DataFrame:
         *[F.coalesce(f"n_{k}", F.lit(0)).cast("long").alias(f"n_{k}") for k in kinds],
         *[F.coalesce(F.when(compared, F.col(c)), F.array().cast(tallies.schema[c].dataType)).alias(c) for c in lists],
     )
+
+
+def week_completeness(history: DataFrame) -> DataFrame:
+    """How many samples of each week are stored, and how many are to be expected once all are reported.
+
+    A sample's delay is the number of whole weeks from its week's Monday to the poll that stored it, and
+    a week's age is that up to the newest poll. A series' growth from one delay to the next is taken
+    from all its weeks that are old enough; a week is expected to grow by every step still ahead of it.
+    """
+    newest = F.lit(history.agg(F.max(spec.POLL)).first()[0]).cast("long")
+    weeks_to = lambda poll: F.greatest(F.floor((F.floor(poll / 86400) - F.unix_date("week")) / 7), F.lit(0)).cast("int")
+    dated = history.select(*spec.SERIES, _week(), spec.POLL)
+    weeks = dated.groupBy(*spec.SERIES, "week", weeks_to(F.col(spec.POLL)).alias("delay")).agg(F.count(F.lit(1)).alias("n"))
+    weeks = weeks.withColumn("age", weeks_to(newest))
+    # Of the weeks of age d or more, all samples but those with a delay of d or more were there before d.
+    sums = weeks.select(*spec.SERIES, F.explode(F.array(
+        F.struct(F.col("delay").alias("d"), F.col("n").alias("late"), F.lit(0).cast("long").alias("old")),
+        F.struct(F.col("age").alias("d"), F.lit(0).cast("long").alias("late"), F.col("n").alias("old")),
+    )).alias("x")).groupBy(*spec.SERIES, "x.d").agg(F.sum("x.late").alias("late"), F.sum("x.old").alias("old"))
+    falling = Window.partitionBy(*spec.SERIES).orderBy(F.desc("d"))
+    earlier = F.sum("old").over(falling) - F.sum("late").over(falling)
+    growth = sums.select(*spec.SERIES, "d", F.when((F.col("d") > 0) & (earlier > 0), (earlier + F.col("late")) / earlier).otherwise(1.0).alias("growth"))
+    ahead = F.coalesce(F.product("growth").over(falling.rowsBetween(Window.unboundedPreceding, -1)), F.lit(1.0))
+    still = growth.select(*spec.SERIES, F.col("d").alias("age"), ahead.alias("ahead"))
+    stored = weeks.groupBy(*spec.SERIES, "week", "age").agg(F.sum("n").alias("n_samples"))
+    expected = F.col("n_samples") * F.col("ahead")
+    return stored.join(still, [*spec.SERIES, "age"]).select(
+        *spec.SERIES, "week", "n_samples", F.col("age").alias("age_weeks"), expected.alias("expected_samples"),
+        (F.col("n_samples") / expected).alias("completeness"),
+    )

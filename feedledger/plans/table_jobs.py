@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedledger import spec
-from feedledger.operators import audit, dedup, records, repair, report, trends
-from feedledger.plans import ingest
+from feedledger.operators import audit, dedup, records, repair, report, trends, versions
+from feedledger.plans import ingest, undo
 from feedledger.session import new_work_dir
 from feedledger.sources import tables
 from feedledger.sources.history import HistoryStore, scan_history
@@ -164,6 +164,14 @@ def snapshot_diff(spark: SparkSession, folder: str) -> DataFrame:
     return audit.snapshot_diff(tables.feed_files(spark, folder), spark.read.parquet(path))
 
 
+def sample_versions(spark: SparkSession, folder: str) -> DataFrame:
+    """Write every value stated for a sample, with the time that it held, to a table of its own."""
+    root = new_work_dir(spark, "sample-versions")
+    _firsts_per_file(spark, folder).select("file_id", *spec.KEY, spec.VALUE).write.parquet(f"{root}/firsts")
+    versions.sample_versions(tables.feed_files(spark, folder), spark.read.parquet(f"{root}/firsts")).write.parquet(f"{root}/versions")
+    return spark.read.parquet(f"{root}/versions")
+
+
 def late_rows(spark: SparkSession, folder: str) -> DataFrame:
     files, recs = _landed(spark, folder)
     history = _history(spark, folder)
@@ -241,6 +249,11 @@ def county_weekly_trend(spark: SparkSession, folder: str) -> DataFrame:
     return trends.county_weekly_trend(_history(spark, folder))
 
 
+def week_completeness(spark: SparkSession, folder: str) -> DataFrame:
+    """How complete each week's samples are, given how late samples usually come."""
+    return trends.week_completeness(_history(spark, folder))
+
+
 def site_outliers(spark: SparkSession, folder: str) -> DataFrame:
     """New samples far from their site's recent median, before they are stored."""
     return trends.site_outliers(new_rows(spark, folder), _history(spark, folder))
@@ -279,6 +292,14 @@ def backfill_snapshots(spark: SparkSession, folder: str) -> DataFrame:
     return ingest.backfill_snapshots(_store(spark, folder, "backfill"), files, recs)
 
 
+def undo_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Load every landed file, then take the first and its copies back out; the samples that changed."""
+    files, recs = _landed(spark, folder)
+    store = _store(spark, folder, "undone-load")
+    ingest.backfill_snapshots(store, files, recs)
+    return undo.undo_load(store, files, recs, ingest.first_file(files)[0])
+
+
 def first_run(spark: SparkSession, folder: str) -> DataFrame:
     """Build a new history from the folder's landed files alone; any ``sample_history`` in it isn't read."""
     files, recs = _landed(spark, folder)

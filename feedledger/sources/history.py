@@ -23,6 +23,7 @@ with the batches published on top of it.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -195,8 +196,10 @@ class HistoryStore:
         becomes current only when its marker is written; until then, and after a stop, readers keep
         reading the old generation. Returns the new generation.
         """
-        rows = self.read()
-        counts = self.read_counts()
+        return self.replace(self.read(), self.read_counts(), self.read_rejects(), self.batch_names(), rows_per_file)
+
+    def replace(self, rows: DataFrame, counts: DataFrame, rejects: DataFrame, names: Iterable[str], rows_per_file: int = 4_000_000) -> int:
+        """Write a new generation and make it current in one step. ``names`` are the batches it stands for."""
         n_rows = rows.count()
         n_files = max(1, -(-n_rows // rows_per_file))
         new_gen = self.current_generation() + 1
@@ -207,8 +210,8 @@ class HistoryStore:
             .write.parquet(kind_dir(staging, "rows"))
         )
         counts.write.parquet(kind_dir(staging, "counts"))
-        self.read_rejects().write.parquet(kind_dir(staging, "rejects"))
-        self.spark.createDataFrame([(n,) for n in self.batch_names()], "name string").coalesce(1).write.parquet(kind_dir(staging, "names"))
+        rejects.write.parquet(kind_dir(staging, "rejects"))
+        self.spark.createDataFrame([(n,) for n in sorted(names)], "name string").coalesce(1).write.parquet(kind_dir(staging, "names"))
         gen_dir = f"{self.root}/gen={new_gen:05d}-{uuid.uuid4().hex[:12]}"
         self.fs.mkdirs(gen_dir)
         if not self.fs.rename(staging, f"{gen_dir}/batch={_COMPACTED}"):

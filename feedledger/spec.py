@@ -65,6 +65,8 @@ REJECT_UPDATE_TIME = "update_time"
 STATUS_LOADED = "loaded"
 STATUS_FAILED = "failed"
 STATUS_HEADER_ERROR = "header_error"
+# Taken back out of the history; never loaded again.
+STATUS_UNDONE = "undone"
 
 DEFAULT_HEADING = "Latest readings:"
 
