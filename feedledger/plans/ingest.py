@@ -22,6 +22,10 @@ from feedledger.session import join_small, with_landing_order
 from feedledger.sources.history import QUARANTINE_SCHEMA, HistoryStore, as_history, kind_dir
 
 
+# A backfill writes a file's rows in so many parts at most.
+BATCH_PARTS = 4
+
+
 def _counts_frame(spark: SparkSession, row: dict) -> DataFrame:
     return spark.createDataFrame([Row(**{f.name: row[f.name] for f in spec.COUNTS_SCHEMA})], spec.COUNTS_SCHEMA)
 
@@ -202,9 +206,10 @@ def plan_backfill(store: HistoryStore, numbered: DataFrame, feed_records: DataFr
 
     Loading files one by one, a file fails exactly when a key that no earlier *loaded* file
     stored has a NaN first row in it. Failures only grow as more files fail, so starting from
-    "no file fails" and re-running with the failed files left out reaches the sequential
-    outcome; each round is one first-per-key aggregate and one anti-join over all records, and
-    the number of rounds is the length of the longest failure cascade plus one.
+    "no file fails" and leaving the failed files out reaches the sequential outcome. The first
+    round is one first-per-key aggregate over all records; each later one looks only at keys that
+    a failed file was first to have. The number of rounds is the length of the longest failure
+    cascade plus one.
 
     Writes, partitioned by ``file_id``: ``rows`` (samples to insert), ``rejects`` and ``counts``.
     """
@@ -233,7 +238,7 @@ def plan_backfill(store: HistoryStore, numbered: DataFrame, feed_records: DataFr
         if store.fs.exists(f"{split_dir}/valid=false")
         else spark.createDataFrame([], QUARANTINE_SCHEMA)
     )
-    staged_rejects.select("*", by_file).write.partitionBy("batch").parquet(f"{work}/rejects")
+    _write_batches(staged_rejects.select("*", by_file), "record_no", f"{work}/rejects")
     valid_path = f"{work}/valid"
     orders = numbered.select("file_id", "load_order")
     join_small(staged_valid, orders, "file_id").write.parquet(valid_path)
@@ -241,23 +246,25 @@ def plan_backfill(store: HistoryStore, numbered: DataFrame, feed_records: DataFr
     packed = dedup.packed_order_fits(its_records, numbered.count())
 
     failed: list[int] = []
-    round_no = 0
+    order = dedup.batch_order(packed)
+    # The first rows per key are written once a round; the NaN check, the final rows and the counts
+    # of failed files all read that copy instead of re-aggregating.
+    rounds = [f"{work}/firsts-0"]
+    dedup.first_per_key(valid, order).write.parquet(rounds[0])
     while True:
-        round_no += 1
-        candidates = valid.filter(~F.col("file_id").isin(failed)) if failed else valid
-        # Each round's first rows per key are written once; the NaN check, the final rows and
-        # the counts of failed files all read that copy instead of re-aggregating.
-        firsts_path = f"{work}/firsts-{round_no}"
-        dedup.first_per_key(candidates, dedup.batch_order(packed)).write.parquet(firsts_path)
-        firsts = spark.read.parquet(firsts_path)
+        firsts = spark.read.parquet(rounds[-1])
         fresh = firsts.join(history_keys, spec.KEY, "left_anti")
         newly = [int(r[0]) for r in fresh.filter(F.isnan(spec.VALUE)).select("file_id").distinct().collect()]
         if not newly:
             break
         failed.extend(newly)
+        # Only keys that a failed file was first to have get another first row.
+        gone = F.col("file_id").isin(newly)
+        others = valid.filter(~F.col("file_id").isin(failed)).join(firsts.filter(gone).select(*spec.KEY), spec.KEY, "left_semi")
+        rounds.append(f"{work}/firsts-{len(rounds)}")
+        firsts.filter(~gone).unionByName(dedup.first_per_key(others, order).select(*firsts.columns)).write.parquet(rounds[-1])
 
-    fresh.select(by_file, *spec.HISTORY_COLUMNS).write.partitionBy("batch").parquet(f"{work}/rows")
-    # The folder has no files when no pending file has a new row.
+    _write_batches(fresh.select(by_file, *spec.HISTORY_COLUMNS), spec.SITE, f"{work}/rows")
     inserted = (
         spark.read.schema("batch string").parquet(f"{work}/rows")
         .groupBy(F.col("batch").cast("long").alias("file_id"))
@@ -309,11 +316,17 @@ def plan_backfill(store: HistoryStore, numbered: DataFrame, feed_records: DataFr
     counts = counts.select(
         "file_id", *[F.col(f.name).cast(f.dataType) for f in spec.COUNTS_SCHEMA if f.name != "file_id"]
     )
-    counts.select("*", by_file).write.partitionBy("batch").parquet(f"{work}/counts")
+    _write_batches(counts.select("*", by_file), "file_id", f"{work}/counts")
     store.fs.delete(split_dir)
     store.fs.delete(valid_path)
-    for done in range(1, round_no + 1):
-        store.fs.delete(f"{work}/firsts-{done}")
+    for path in rounds:
+        store.fs.delete(path)
+
+
+def _write_batches(rows: DataFrame, spread: str, path: str) -> None:
+    """Write ``rows`` in a folder for each ``batch``, of ``BATCH_PARTS`` files at most."""
+    part = F.pmod(F.hash(spread), F.lit(BATCH_PARTS))
+    rows.repartition("batch", part).write.partitionBy("batch").parquet(path)
 
 
 def quarantined(store: HistoryStore) -> DataFrame:
