@@ -9,6 +9,9 @@ from feedledger import spec
 from feedledger.operators.audit import normal_form
 from feedledger.session import join_small, materialize_small
 
+# A wave has so many weeks with samples above the usual level, with gaps of so many days at most.
+WAVE_WEEKS, WAVE_GAP_DAYS = 3, 28
+MOST_LAG_WEEKS = 4
 OUTLIER_FACTOR = 10
 RECENT_DAYS = 28
 
@@ -162,3 +165,49 @@ def week_completeness(history: DataFrame) -> DataFrame:
         *spec.SERIES, "week", "n_samples", F.col("age").alias("age_weeks"), expected.alias("expected_samples"),
         (F.col("n_samples") / expected).alias("completeness"),
     )
+
+
+def pathogen_waves(trend: DataFrame) -> DataFrame:
+    """Each county's waves of a pathogen: weeks on end above the usual level of 1, with their peak.
+
+    ``trend`` is the result of :func:`county_weekly_trend`. A wave is ongoing if it reaches the series' newest week.
+    """
+    order = Window.partitionBy(*spec.SERIES).orderBy("week")
+    goes_on = (F.lag("median_level").over(order) > 1) & (F.datediff("week", F.lag("week").over(order)) <= WAVE_GAP_DAYS)
+    begun = trend.select(
+        *spec.SERIES, "week", "median_level", F.when(goes_on, 0).otherwise(1).alias("begins"),
+        F.max("week").over(Window.partitionBy(*spec.SERIES)).alias("newest"),
+    )
+    high = begun.withColumn("wave", F.sum("begins").over(order)).where("median_level > 1")
+    waves = high.groupBy(*spec.SERIES, "wave").agg(
+        F.min("week").alias("first_week"),
+        F.max("week").alias("last_week"),
+        F.count(F.lit(1)).alias("n_weeks"),
+        F.max_by("week", F.struct("median_level", -F.unix_date("week"))).alias("peak_week"),
+        F.max("median_level").alias("peak_level"),
+        (F.max("week") == F.max("newest")).alias("ongoing"),
+    )
+    return waves.where(F.col("n_weeks") >= WAVE_WEEKS).drop("wave")
+
+
+def county_lead_lag(trend: DataFrame) -> DataFrame:
+    """Rank correlation of each county's weekly changes with those of every other up to four weeks later.
+
+    ``trend`` is the result of :func:`county_weekly_trend`. The correlation is null where one side never varies.
+    """
+    changes = materialize_small(trend.where("change is not null").select(spec.PATHOGEN, spec.COUNTY, "week", "change"))
+    leaders = changes.select(
+        spec.PATHOGEN, F.col(spec.COUNTY).alias("leader"), F.col("change").alias("ahead"), "week",
+        F.explode(F.sequence(F.lit(0), F.lit(MOST_LAG_WEEKS))).alias("lag_weeks"),
+    ).withColumn("week", F.date_add("week", F.col("lag_weeks") * 7))
+    followers = changes.select(spec.PATHOGEN, F.col(spec.COUNTY).alias("follower"), F.col("change").alias("behind"), "week")
+    pairs = leaders.join(followers, [spec.PATHOGEN, "week"]).where("leader != follower")
+    pair = [spec.PATHOGEN, "leader", "follower", "lag_weeks"]
+
+    def mean_rank(column: str) -> Column:
+        ties = F.count(F.lit(1)).over(Window.partitionBy(*pair, column))
+        return F.rank().over(Window.partitionBy(*pair).orderBy(column)) + (ties - 1) / 2
+
+    ranked = pairs.select(*pair, mean_rank("ahead").alias("ahead"), mean_rank("behind").alias("behind"))
+    correlation = F.try_divide(F.covar_pop("ahead", "behind"), F.sqrt(F.var_pop("ahead") * F.var_pop("behind")))
+    return ranked.groupBy(*pair).agg(F.count(F.lit(1)).alias("n_weeks"), F.round(correlation, 6).alias("correlation"))

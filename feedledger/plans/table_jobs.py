@@ -249,6 +249,16 @@ def county_weekly_trend(spark: SparkSession, folder: str) -> DataFrame:
     return trends.county_weekly_trend(_history(spark, folder))
 
 
+def pathogen_waves(spark: SparkSession, folder: str) -> DataFrame:
+    """When each county's level of a pathogen rose above the usual, peaked and fell back."""
+    return trends.pathogen_waves(county_weekly_trend(spark, folder))
+
+
+def county_lead_lag(spark: SparkSession, folder: str) -> DataFrame:
+    """Which counties rise and fall weeks before others."""
+    return trends.county_lead_lag(county_weekly_trend(spark, folder))
+
+
 def week_completeness(spark: SparkSession, folder: str) -> DataFrame:
     """How complete each week's samples are, given how late samples usually come."""
     return trends.week_completeness(_history(spark, folder))

@@ -1,7 +1,9 @@
 """Small made-up samples with expected rows worked out by hand."""
 
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
+from random import Random
 
+import pandas as pd
 import pytest
 
 from feedledger import spec
@@ -64,6 +66,39 @@ def test_coverage_against_the_previous_file_with_rows(spark):
     assert (last.gained_sites, last.lost_sites) == ([("king", "b"), ("pierce", "")], [("king", "a")])
 
 
-@pytest.mark.parametrize("job", ["history_gaps", "county_weekly_trend", "site_outliers", "corrected_history", "feed_coverage"])
+def _trend(spark, levels):
+    """``levels``: (county, week number, level, change) of one pathogen."""
+    rows = [(county, "RSV", date(2024, 1, 1) + timedelta(weeks=week), level, change) for county, week, level, change in levels]
+    return spark.createDataFrame(rows, "county string, pcr_pathogen_target string, week date, median_level double, change double")
+
+
+def test_waves_are_weeks_on_end_above_the_usual(spark):
+    levels = {"a": {0: 2, 1: 3, 5: 3, 6: 1, 7: 2, 8: 2, 9: 0.5, 10: 4, 11: 5, 12: 6}, "b": {0: 2, 1: 2, 6: 2, 7: 2, 8: 3, 9: 1}}
+    trend = _trend(spark, [(c, w, float(x), None) for c, each in levels.items() for w, x in each.items()])
+    week = lambda n: date(2024, 1, 1) + timedelta(weeks=n)
+    found = {(r.county, r.first_week, r.last_week, r.n_weeks, r.peak_week, r.peak_level, r.ongoing) for r in trends.pathogen_waves(trend).collect()}
+    assert found == {("a", week(0), week(5), 3, week(1), 3.0, False), ("a", week(10), week(12), 3, week(12), 6.0, True), ("b", week(6), week(8), 3, week(8), 3.0, False)}
+    assert trends.pathogen_waves(trend.limit(0)).isEmpty()
+
+
+def test_a_county_leads_another_by_weeks(spark):
+    random = Random(5)
+    moves = {c: {w: float(random.randint(-3, 3)) for w in range(30) if random.random() < 0.8} for c in "ab"}
+    moves["c"] = {w + 2: 10 * x for w, x in moves["a"].items()}
+    moves["flat"] = {w: 0.5 for w in range(3)}
+    found = {(r.leader, r.follower, r.lag_weeks): (r.n_weeks, r.correlation)
+             for r in trends.county_lead_lag(_trend(spark, [(c, w, 1.0, x) for c, each in moves.items() for w, x in each.items()])).collect()}
+    want = {}
+    for a, b, lag in ((a, b, lag) for a in moves for b in moves for lag in range(5) if a != b):
+        pairs = pd.DataFrame([(x, moves[b][w + lag]) for w, x in moves[a].items() if w + lag in moves[b]], columns=["x", "y"])
+        if len(pairs):
+            varies = pairs.nunique().min() > 1
+            want[a, b, lag] = (len(pairs), pairs.x.rank().corr(pairs.y.rank()) if varies else None)
+    assert found.keys() == want.keys()
+    assert all(found[k][0] == n and (found[k][1] is r is None or found[k][1] == pytest.approx(r, abs=1e-6)) for k, (n, r) in want.items())
+    assert found["a", "c", 2][1] == 1.0
+
+
+@pytest.mark.parametrize("job", ["history_gaps", "county_weekly_trend", "site_outliers", "corrected_history", "feed_coverage", "pathogen_waves", "county_lead_lag"])
 def test_jobs_run_over_the_tables(spark, small_dir, job):
     assert getattr(table_jobs, job)(spark, small_dir).count() > 0
