@@ -90,16 +90,13 @@ def normal_form(text) -> F.Column:
 
 def case_variant_series(history: DataFrame) -> DataFrame:
     """County or pathogen texts that differ only by case or surrounding white space."""
-    parts = []
-    for column in (spec.COUNTY, spec.PATHOGEN):
-        counted = history.groupBy(F.col(column).alias("stored_text")).agg(
-            F.count(F.lit(1)).alias("n_rows")
-        )
-        parts.append(counted.select(F.lit(column).alias("column_name"), "stored_text", "n_rows"))
-    texts = parts[0].unionByName(parts[1]).withColumn("normal_form", normal_form(F.col("stored_text")))
-    variants = texts.groupBy("column_name", "normal_form").agg(F.count(F.lit(1)).alias("n_variants"))
-    joined = texts.join(variants.filter(F.col("n_variants") >= 2), ["column_name", "normal_form"])
-    return joined.select("column_name", "stored_text", "normal_form", "n_rows", "n_variants")
+    series = history.groupBy(*spec.SERIES).agg(F.count(F.lit(1)).alias("n"))
+    both = F.array(*(F.struct(F.lit(c).alias("column_name"), F.col(c).alias("stored_text")) for c in spec.SERIES))
+    texts = series.select(F.explode(both).alias("text"), "n").groupBy("text.column_name", "text.stored_text").agg(F.sum("n").alias("n_rows"))
+    named = texts.withColumn("normal_form", normal_form(F.col("stored_text")))
+    alike = Window.partitionBy("column_name", "normal_form")
+    counted = named.withColumn("n_variants", F.count(F.lit(1)).over(alike)).where("n_variants >= 2")
+    return counted.select("column_name", "stored_text", "normal_form", "n_rows", "n_variants")
 
 
 def reporting_delay(history: DataFrame) -> DataFrame:
