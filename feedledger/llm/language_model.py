@@ -26,8 +26,8 @@ from feedledger.llm.tables import stored
 from feedledger.llm.wordhash import BETWEEN_SPACES, chunks, hashed_words, mix
 
 #: Bytes of text in a block, or one longer text, and bytes of text for each range of keys.
-BLOCK_BYTES = 1 << 23
-RANGE_BYTES = 1 << 24
+BLOCK_BYTES = 1 << 22
+RANGE_BYTES = 1 << 23
 #: The end of a text, which is also what comes before the first word of one.
 END = np.uint64(0x5851F42D4C957F2D)
 COUNTED, TUNED, HELD_OUT = range(3)
