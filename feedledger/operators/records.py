@@ -8,6 +8,8 @@ headers, so the whole classification runs in one scan stage without a shuffle.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -70,14 +72,18 @@ def validate_headers(files: DataFrame) -> DataFrame:
     )
 
 
-def classify_records(files: DataFrame, records: DataFrame) -> DataFrame:
+def classify_records(
+    files: DataFrame, records: DataFrame, mend: Mapping[str, Callable[[Column], Column]] | None = None
+) -> DataFrame:
     """Every landed record with its fields bound, typed and checked.
 
     Columns: ``file_id``, ``record_no``, ``record``, ``header_ok``, ``n_header``,
     ``n_fields``, ``ragged``, the seven raw texts (``<column>_text``), the typed columns,
     ``local_time``, ``utc_offset_minutes``, ``reject_reason`` and the file's
-    ``poll_timestamp``. The file layout is joined with a size-checked broadcast.
+    ``poll_timestamp``. The file layout is joined with a size-checked broadcast. ``mend`` can
+    change the texts of some columns before they are typed.
     """
+    mend = mend or {}
     layouts = file_layouts(files).select(
         "file_id",
         F.col("ok").alias("header_ok"),
@@ -101,9 +107,8 @@ def classify_records(files: DataFrame, records: DataFrame) -> DataFrame:
     # of its own: the generated method must stay small enough for the JVM to compile.
     bindable = F.coalesce(F.col("header_ok"), F.lit(False)) & ~ragged
     bound = step1.withColumn("_raw", F.when(bindable, F.col("_raw")))
-    texts = [
-        csv_text.unquote_field(F.try_element_at(F.col("_raw"), F.col(_POS[c]))).alias(_TEXT[c]) for c in spec.BOUND_COLUMNS
-    ]
+    text = lambda c: csv_text.unquote_field(F.try_element_at(F.col("_raw"), F.col(_POS[c])))
+    texts = [mend.get(c, lambda t: t)(text(c)).alias(_TEXT[c]) for c in spec.BOUND_COLUMNS]
     step2 = bound.select(
         "file_id",
         "record_no",

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from feedledger import spec
 from feedledger.operators import audit, dedup, records, repair, report, trends, versions
-from feedledger.plans import ingest, undo
+from feedledger.plans import ingest, recovery, undo
 from feedledger.session import new_work_dir
 from feedledger.sources import tables
 from feedledger.sources.history import HistoryStore, scan_history
@@ -310,6 +310,14 @@ def undo_load(spark: SparkSession, folder: str) -> DataFrame:
     return undo.undo_load(store, files, recs, ingest.first_file(files)[0])
 
 
+def repair_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Load every landed file, then add the rejected samples whose format can be mended; what became of each."""
+    files, recs = _landed(spark, folder)
+    store = _store(spark, folder, "repaired-quarantine")
+    ingest.backfill_snapshots(store, files, recs)
+    return recovery.repair_quarantine(store, files, recs)
+
+
 def first_run(spark: SparkSession, folder: str) -> DataFrame:
     """Build a new history from the folder's landed files alone; any ``sample_history`` in it isn't read."""
     files, recs = _landed(spark, folder)

@@ -19,6 +19,9 @@ FEED_HEADERS = [
     ("Date/Time Updated", "date_updated"),
 ]
 
+# Another name under which some snapshots have the concentration.
+OTHER_VALUE_HEADER = "Normalized Pathogen Concentration (gc/person/day)"
+
 REQUIRED_HEADERS = [h for h, _ in FEED_HEADERS]
 BOUND_COLUMNS = [c for _, c in FEED_HEADERS]
 
