@@ -12,6 +12,8 @@ from feedledger.session import join_small, materialize_small
 # A wave has so many weeks with samples above the usual level, with gaps of so many days at most.
 WAVE_WEEKS, WAVE_GAP_DAYS = 3, 28
 MOST_LAG_WEEKS = 4
+# Forecasts reach so many weeks ahead, start after a year of levels, and draw nearer to the usual level each week.
+FORECAST_WEEKS, YEAR_DAYS, DRAWN_A_WEEK = 4, 364, 0.03
 OUTLIER_FACTOR = 10
 RECENT_DAYS = 28
 
@@ -211,3 +213,38 @@ def county_lead_lag(trend: DataFrame) -> DataFrame:
     ranked = pairs.select(*pair, mean_rank("ahead").alias("ahead"), mean_rank("behind").alias("behind"))
     correlation = F.try_divide(F.covar_pop("ahead", "behind"), F.sqrt(F.var_pop("ahead") * F.var_pop("behind")))
     return ranked.groupBy(*pair).agg(F.count(F.lit(1)).alias("n_weeks"), F.round(correlation, 6).alias("correlation"))
+
+
+def level_forecast(trend: DataFrame) -> DataFrame:
+    """Levels to expect in each of the four weeks after every week that has a year of levels before it.
+
+    ``trend`` is the result of :func:`county_weekly_trend`. A single county's level says less about its next weeks
+    than the median of all counties does, because a wave of a pathogen moves them together. That median is
+    drawn a little towards the usual level of 1, more so for later weeks. Only levels of the origin's
+    own week count; infinite ones don't, and if all are infinite, the usual level is expected.
+    """
+    level = F.col("median_level")
+    finite = F.when(~F.isnan(level) & (level < float("inf")), level)
+    middle = trend.groupBy(spec.PATHOGEN, "week").agg(F.coalesce(F.median(finite), F.lit(1.0)).alias("middle"))
+    first = F.lit(trend.agg(F.min("week")).first()[0]).cast("date")
+    origins = trend.where(F.datediff("week", first) >= YEAR_DAYS).join(middle, [spec.PATHOGEN, "week"])
+    ahead = origins.select(*spec.SERIES, F.col("week").alias("origin_week"), F.explode(F.sequence(F.lit(1), F.lit(FORECAST_WEEKS))).alias("horizon"), "middle")
+    return ahead.select(
+        *spec.SERIES, "origin_week", "horizon", F.date_add("origin_week", F.col("horizon") * 7).alias("target_week"),
+        F.pow("middle", 1 - F.col("horizon") * DRAWN_A_WEEK).alias("forecast_level"),
+    )
+
+
+def forecast_errors(forecasts: DataFrame, trend: DataFrame) -> DataFrame:
+    """How far past forecasts were off, per pathogen and horizon, beside expecting the last level to stay.
+
+    The error of a forecast is its distance from the level that came, as a share of their sum; forecasts
+    are compared where both the origin's level and the one that came are finite.
+    """
+    levels = trend.where(~F.isnan("median_level") & (F.col("median_level") < float("inf")))
+    at = lambda week, name: levels.select(*spec.SERIES, F.col("week").alias(week), F.col("median_level").alias(name))
+    both = forecasts.join(at("target_week", "came"), [*spec.SERIES, "target_week"]).join(at("origin_week", "last"), [*spec.SERIES, "origin_week"])
+    error = lambda f: F.avg(F.when(F.col(f) == F.col("came"), 0.0).otherwise(F.abs(F.col(f) - F.col("came")) / (F.col(f) + F.col("came"))))
+    return both.groupBy(spec.PATHOGEN, "horizon").agg(
+        F.count(F.lit(1)).alias("n_forecasts"), error("forecast_level").alias("mean_error"), error("last").alias("mean_error_of_last_level")
+    )

@@ -259,6 +259,17 @@ def county_lead_lag(spark: SparkSession, folder: str) -> DataFrame:
     return trends.county_lead_lag(county_weekly_trend(spark, folder))
 
 
+def level_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Expected levels of the next four weeks; the mean errors of past forecasts are written beside them."""
+    root = new_work_dir(spark, "level-forecast")
+    county_weekly_trend(spark, folder).write.parquet(f"{root}/trend")
+    trend = spark.read.parquet(f"{root}/trend")
+    trends.level_forecast(trend).write.parquet(f"{root}/forecasts")
+    forecasts = spark.read.parquet(f"{root}/forecasts")
+    trends.forecast_errors(forecasts, trend).write.parquet(f"{root}/errors")
+    return forecasts
+
+
 def week_completeness(spark: SparkSession, folder: str) -> DataFrame:
     """How complete each week's samples are, given how late samples usually come."""
     return trends.week_completeness(_history(spark, folder))

@@ -99,6 +99,28 @@ def test_a_county_leads_another_by_weeks(spark):
     assert found["a", "c", 2][1] == 1.0
 
 
-@pytest.mark.parametrize("job", ["history_gaps", "county_weekly_trend", "site_outliers", "corrected_history", "feed_coverage", "pathogen_waves", "county_lead_lag"])
+def test_forecasts_follow_the_median_of_the_origin_week(spark):
+    inf = float("inf")
+    trend = _trend(spark, [("a", 0, 1.0, None), ("a", 51, 9.0, None), ("a", 52, 4.0, None), ("b", 52, 16.0, None), ("c", 52, inf, None), ("a", 53, inf, None), ("a", 54, 0.0, None)])
+    forecasts = trends.level_forecast(trend)
+    week = lambda n: date(2024, 1, 1) + timedelta(weeks=n)
+    found = {(r.county, r.origin_week, r.horizon): (r.target_week, r.forecast_level) for r in forecasts.collect()}
+    assert len(found) == 5 * 4
+    draw = lambda level, h: pytest.approx(level ** (1 - 0.03 * h))
+    assert all(found[c, week(52), h] == (week(52 + h), draw(10.0, h)) for c in "abc" for h in range(1, 5))
+    assert found["a", week(53), 1] == (week(54), 1.0) and found["a", week(54), 4] == (week(58), 0.0)
+    # Only the forecast for a from week 52 to week 54 has finite levels at both ends.
+    assert [tuple(r) for r in trends.forecast_errors(forecasts, trend).collect()] == [("RSV", 2, 1, 1.0, 1.0)]
+    assert trends.level_forecast(trend.limit(0)).isEmpty()
+
+
+def test_forecasts_beat_the_last_level(spark, data_root):
+    trend = table_jobs.county_weekly_trend(spark, str(data_root / "sf0.01")).cache()
+    errors = trends.forecast_errors(trends.level_forecast(trend), trend).toPandas()
+    total = lambda column: (errors[column] * errors.n_forecasts).sum()
+    assert errors.n_forecasts.sum() >= 1000 and total("mean_error") < 0.95 * total("mean_error_of_last_level")
+
+
+@pytest.mark.parametrize("job", ["level_forecast", "history_gaps", "county_weekly_trend", "site_outliers", "corrected_history", "feed_coverage", "pathogen_waves", "county_lead_lag"])
 def test_jobs_run_over_the_tables(spark, small_dir, job):
     assert getattr(table_jobs, job)(spark, small_dir).count() > 0
