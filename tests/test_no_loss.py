@@ -12,6 +12,7 @@ from feedledger import spec
 from feedledger.operators import records, report
 from feedledger.plans import ingest, table_jobs
 from feedledger.sources.history import HistoryStore
+from feedledger.streaming import ingest_stream
 from feedledger.streaming.ingest_stream import StreamingIngest, lay_out_records, publish_notices
 
 T = "2024-07-01 10:00:00.000"
@@ -134,3 +135,15 @@ def test_a_stream_updates_its_report_from_the_last_one(spark, small_dir, scratch
     assert stream.latest_report().collect() == report.latest_change(read(), counties, pathogens).collect()
     lay_out_records(spark, records, stream.notice_dir, stream.record_dir)
     assert sorted(stream._records(one).collect()) == sorted(own.collect())
+
+
+def test_a_large_file_of_a_stream_is_dealt_to_many_tasks(spark, scratch):
+    files, recs = landed(spark, [(1, HEADER, [_line(d) for d in range(1, 29)], 1, at(1)), (2, HEADER, [_line(1)], 2, at(2))])
+    most = 3
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(ingest_stream, "RECORDS_PER_PART", most)
+        lay_out_records(spark, recs, f"{scratch}/notices", f"{scratch}/records")
+    own = spark.read.parquet(f"{scratch}/records/file_id=1")
+    sizes = [r["count"] for r in own.groupBy("_metadata.file_name").count().collect()]
+    assert sum(sizes) == 28
+    assert max(sizes) <= most
