@@ -25,8 +25,6 @@ from feedledger.llm.wordhash import LETTERS_DIGITS, chunks, hashed_words, mix
 
 PASSAGE = 32
 RANK = 128
-# The space is fitted on the passages of about so many documents, chosen by hash.
-FIT_DOCUMENTS = 8192
 LEAST_COSINE = 0.5
 # Windows begin so many times per length of an item.
 STARTS = 4
@@ -134,9 +132,8 @@ def _sum_matrices(numbered: DataFrame, make, shape: tuple[int, int]) -> np.ndarr
 def latent_space(numbered: DataFrame, n_words: int, kind) -> tuple[np.ndarray, np.ndarray]:
     """The idf of each word number, and that times its place in the main directions of passages.
 
-    The idf comes from the passages of all documents. For the TF-IDF matrix A of the fitting
-    documents' passages and a random matrix R, the tasks sum up A'AR; the leading right singular
-    vectors of A follow from it alone.
+    Both come from the passages of all documents. For their TF-IDF matrix A and a random matrix R,
+    the tasks sum up A'AR; the leading right singular vectors of A follow from it alone.
     """
 
     def count(column, total):
@@ -165,9 +162,7 @@ def latent_space(numbered: DataFrame, n_words: int, kind) -> tuple[np.ndarray, n
                 first = np.flatnonzero(np.diff(known[order], prepend=-1))
                 total[known[order][first]] += np.add.reduceat(each[order], first, axis=0)
 
-    share = min(1.0, FIT_DOCUMENTS / max(numbered.count(), 1))
-    fitting = numbered.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < int(share * (1 << 20)))
-    image = _sum_matrices(fitting, sketch, (n_words + 1, rank)) * idf[:, None]
+    image = _sum_matrices(numbered, sketch, (n_words + 1, rank)) * idf[:, None]
     shift = 1e-9 * np.linalg.norm(image) + 1e-12
     image += shift * random
     core = np.linalg.cholesky((random.T @ image + image.T @ random) / 2 + shift * np.eye(rank))

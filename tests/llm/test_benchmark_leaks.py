@@ -39,3 +39,11 @@ def test_a_benchmark_in_blocks_gives_the_same_leaks(spark, monkeypatch):
     assert {(r.doc_id, r.item_id) for r in benchmark_leaks.find_leaks(documents, benchmark).collect()} == expected
     monkeypatch.setattr(benchmark_leaks, "BLOCK_CHARS", 4000)
     assert {(r.doc_id, r.item_id) for r in benchmark_leaks.find_leaks(documents, benchmark).collect()} == expected
+
+
+def test_the_space_comes_from_all_documents(spark, monkeypatch):
+    numbered = spark.range(9000).selectExpr("id doc_id", "element_at(array(x'0100', x'0200', x'0300'), cast(id % 3 as int) + 1) numbers")
+    seen, add_up = [], benchmark_leaks._sum_matrices
+    monkeypatch.setattr(benchmark_leaks, "_sum_matrices", lambda rows, *rest: seen.append(rows.count()) or add_up(rows, *rest))
+    benchmark_leaks.latent_space(numbered, 3, np.uint16)
+    assert seen == [9000, 9000]
