@@ -129,6 +129,31 @@ def _sum_matrices(numbered: DataFrame, make, shape: tuple[int, int]) -> np.ndarr
     return out
 
 
+def add_image(words: np.ndarray, weighted: np.ndarray, total: np.ndarray) -> None:
+    """Add to each word's row of ``total`` the sums of ``weighted`` over the passages that hold it.
+
+    About ``RUN`` words are taken at a time, so that their rows stay in the processor's cache.
+    """
+    place = np.flatnonzero(words)
+    passage, known = place // PASSAGE, words[place]
+    begin = np.flatnonzero(np.diff(passage, prepend=-1))
+    edge = np.append(begin, len(known))
+    sums = np.empty((len(begin), weighted.shape[1]), weighted.dtype)
+    for a in range(0, len(begin), RUN // PASSAGE):
+        b = min(a + RUN // PASSAGE, len(begin))
+        np.add.reduceat(np.take(weighted, known[edge[a] : edge[b]], axis=0), begin[a:b] - begin[a], axis=0, out=sums[a:b])
+    row = np.repeat(np.arange(len(begin)), np.diff(edge))
+    order = np.argsort(known.astype(np.min_scalar_type(len(weighted))), kind="stable")
+    first = np.flatnonzero(np.diff(known[order], prepend=-1))
+    edge = np.append(first, len(order))
+    a = 0
+    while a < len(first):
+        b = max(a + 1, int(np.searchsorted(first, first[a] + RUN)))
+        each = np.take(sums, row[order[edge[a] : edge[b]]], axis=0)
+        total[known[order[first[a:b]]]] += np.add.reduceat(each, first[a:b] - first[a], axis=0)
+        a = b
+
+
 def latent_space(numbered: DataFrame, n_words: int, kind) -> tuple[np.ndarray, np.ndarray]:
     """The idf of each word number, and that times its place in the main directions of passages.
 
@@ -152,15 +177,7 @@ def latent_space(numbered: DataFrame, n_words: int, kind) -> tuple[np.ndarray, n
 
     def sketch(column, total):
         for _, words, _ in _groups(column, kind):
-            place = np.flatnonzero(words)
-            if len(place):
-                passages, known = place // PASSAGE, words[place]
-                begin = np.flatnonzero(np.diff(passages, prepend=-1))
-                sums = np.add.reduceat(weighted[known], begin, axis=0)
-                each = sums[np.repeat(np.arange(len(begin)), np.diff(begin, append=len(known)))]
-                order = np.argsort(known, kind="stable")
-                first = np.flatnonzero(np.diff(known[order], prepend=-1))
-                total[known[order][first]] += np.add.reduceat(each[order], first, axis=0)
+            add_image(words, weighted, total)
 
     image = _sum_matrices(numbered, sketch, (n_words + 1, rank)) * idf[:, None]
     shift = 1e-9 * np.linalg.norm(image) + 1e-12

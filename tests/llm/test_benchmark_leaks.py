@@ -47,3 +47,17 @@ def test_the_space_comes_from_all_documents(spark, monkeypatch):
     monkeypatch.setattr(benchmark_leaks, "_sum_matrices", lambda rows, *rest: seen.append(rows.count()) or add_up(rows, *rest))
     benchmark_leaks.latent_space(numbered, 3, np.uint16)
     assert seen == [9000, 9000]
+
+
+def test_words_get_the_sums_of_the_passages_that_hold_them():
+    random = np.random.default_rng(1)
+    words, weighted = random.integers(0, 50, 3 * benchmark_leaks.RUN + 7), random.standard_normal((50, 4)).astype(np.float32)
+    total, expected = np.zeros((50, 4)), np.zeros((50, 4))
+    benchmark_leaks.add_image(words, weighted, total)
+    for a in range(0, len(words), benchmark_leaks.PASSAGE):
+        known = [w for w in words[a : a + benchmark_leaks.PASSAGE] if w]
+        for w in known:
+            expected[w] += weighted[known].sum(axis=0)
+    assert np.allclose(total, expected, atol=1e-2)
+    benchmark_leaks.add_image(np.zeros(5, int), weighted, total)
+    assert np.allclose(total, expected, atol=1e-2)
