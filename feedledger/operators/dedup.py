@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 from feedledger import spec
 from feedledger.session import BROADCAST_MAX_ROWS, join_small
 
+# Samples that one task groups or joins at most, as far as their keys differ.
+ROWS_PER_TASK = 500_000
 _RECORD_BITS = 32
 _MAX_RECORD_NO = (1 << _RECORD_BITS) - 1
 _MAX_LOAD_ORDER = (1 << (63 - _RECORD_BITS)) - 1
@@ -67,6 +69,18 @@ def first_of_files(samples: DataFrame, numbered: DataFrame, packed: bool) -> Dat
     return join_small(placed, files.dropDuplicates(["load_order"]), "load_order", "left").select(*samples.columns)
 
 
+def dealt(samples: DataFrame, keys: list[str], n_rows: int) -> DataFrame:
+    """Shuffle ``samples`` by ``keys`` to so many tasks that each gets a bounded share of ``n_rows``.
+
+    Grouping by these and further columns, and joins on ``keys``, then need no other shuffle. This
+    suits rows that are nearly all different, which can't be combined before a shuffle.
+    """
+    tasks = -(-n_rows // ROWS_PER_TASK)
+    if tasks > int(samples.sparkSession.conf.get("spark.sql.shuffle.partitions")):
+        return samples.repartition(tasks, *keys)
+    return samples.repartition(*keys)
+
+
 def first_in_file(samples: DataFrame) -> DataFrame:
     """Per file, the first row of each key by ``record_no``, with ``n_copies`` rows seen."""
     payload = [c for c in samples.columns if c not in spec.KEY and c not in ("file_id",)]

@@ -120,8 +120,14 @@ def duplicate_files(spark: SparkSession, folder: str) -> DataFrame:
 # -- first write wins -----------------------------------------------------------------------
 
 
+def _dealt_samples(spark: SparkSession, folder: str) -> DataFrame:
+    """The valid samples of all landed files, shuffled by key."""
+    files, recs = _landed(spark, folder)
+    return dedup.dealt(records.stamp_poll_time(records.classify_records(files, recs)), spec.KEY, recs.count())
+
+
 def _firsts_per_file(spark: SparkSession, folder: str) -> DataFrame:
-    return dedup.first_in_file(records.stamp_poll_time(_classified(spark, folder)))
+    return dedup.first_in_file(_dealt_samples(spark, folder))
 
 
 def first_per_key(spark: SparkSession, folder: str) -> DataFrame:
