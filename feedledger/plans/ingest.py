@@ -336,24 +336,27 @@ def quarantined(store: HistoryStore) -> DataFrame:
 def ingest_counts(files: DataFrame, feed_records: DataFrame, history: DataFrame) -> DataFrame:
     """Counts of every file's load taken alone against ``history``, in one set-based pass.
 
-    Records are grouped once by file and key (rejects fall into one keyless group per file) and
-    marked where the key is stored; one aggregate per file then gives all its counts, so the
-    records are read and classified once.
+    Records are shuffled once by key, grouped by file and key, and marked where the key is stored;
+    one aggregate per file then gives all its counts, so the records are read and classified once.
+    Rejects have no date, and a number in place of the site that spreads them over the tasks.
     """
     classified = records.classify_records(files, feed_records)
     valid = F.col("reject_reason").isNull()
+    spread = F.pmod("record_no", F.lit(1000)).cast("string")
     keyed = classified.select(
-        "file_id", *[F.when(valid, c).alias(n) for c, n in zip(records.key_expressions(), spec.KEY)],
-        valid.alias("_valid"),
-    )
-    grouped = keyed.groupBy("file_id", *spec.KEY).agg(
-        F.count_if(F.col("_valid")).alias("n_valid"), F.count_if(~F.col("_valid")).alias("n_rejected")
+        "file_id",
+        *[
+            F.when(valid, c).otherwise(spread if n == spec.SITE else F.lit(None)).alias(n)
+            for c, n in zip(records.key_expressions(), spec.KEY)
+        ],
     )
+    grouped = dedup.dealt(keyed, spec.KEY, feed_records.count()).groupBy("file_id", *spec.KEY).agg(F.count(F.lit(1)).alias("n"))
+    sample = F.col(spec.DATE).isNotNull()
     stored = history.select(*spec.KEY).distinct().withColumn("_stored", F.lit(True))
     per_file = grouped.join(stored, spec.KEY, "left").groupBy("file_id").agg(
-        F.sum("n_valid").alias("total"),
-        F.sum("n_rejected").alias("rejected"),
-        F.count_if((F.col("n_valid") > 0) & F.col("_stored").isNull()).alias("inserted"),
+        F.sum(F.when(sample, F.col("n"))).alias("total"),
+        F.sum(F.when(~sample, F.col("n"))).alias("rejected"),
+        F.count_if(sample & F.col("_stored").isNull()).alias("inserted"),
     )
     out = files.select("file_id").join(per_file, "file_id", "left")
     total = F.coalesce(F.col("total"), F.lit(0)).cast("long")

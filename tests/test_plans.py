@@ -66,7 +66,7 @@ def test_first_per_key_shuffles_no_column_that_its_file_tells(spark, small_dir):
     assert not [c for c in ("file_id", "record_no", "load_order", "poll_timestamp") if f"min_by({c}" in plan]
 
 
-@pytest.mark.parametrize("name", ["revised_values"])
+@pytest.mark.parametrize("name", ["revised_values", "ingest_counts"])
 def test_landed_records_are_shuffled_by_key_once(spark, small_dir, name):
     plan = _plan(getattr(table_jobs, name)(spark, small_dir))
     assert "REPARTITION_BY_COL" in plan
