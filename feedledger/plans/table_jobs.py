@@ -146,7 +146,7 @@ def already_stored(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def batch_duplicates(spark: SparkSession, folder: str) -> DataFrame:
-    return dedup.batch_duplicates(records.stamp_poll_time(_classified(spark, folder)))
+    return dedup.batch_duplicates(_dealt_samples(spark, folder))
 
 
 def blocking_rows(spark: SparkSession, folder: str) -> DataFrame:

@@ -71,3 +71,10 @@ def test_landed_records_are_shuffled_by_key_once(spark, small_dir, name):
     plan = _plan(getattr(table_jobs, name)(spark, small_dir))
     assert "REPARTITION_BY_COL" in plan
     assert not re.search(r"hashpartitioning\(file_id#\d+L?, sample_collection_date", plan)
+
+
+@pytest.mark.parametrize("name", ["batch_duplicates"])
+def test_tasks_get_a_bounded_number_of_samples(spark, small_dir, monkeypatch, name):
+    monkeypatch.setattr(dedup, "ROWS_PER_TASK", 100)
+    plan = _plan(getattr(table_jobs, name)(spark, small_dir))
+    assert int(re.search(r", (\d+)\), REPARTITION_BY_NUM", plan).group(1)) > 50
