@@ -169,6 +169,7 @@ def snapshot_diff(files: DataFrame, firsts_per_file: DataFrame) -> DataFrame:
         "previous_file_id",
     ).drop("previous_file_id")
     current = join_small(current, pairs.select("file_id"), "file_id", "left_semi")
+    current = dedup.dealt(current, ["file_id", *spec.KEY], firsts_per_file.count())
     both = current.join(previous, ["file_id", *spec.KEY], "full_outer")
     tallies = both.groupBy("file_id").agg(
         F.count_if(F.col("v_before").isNull()).alias("added"),
