@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from feeds import HEADER, landed
 from feedledger import spec
-from feedledger.operators import records, report
+from feedledger.operators import dedup, records, report
 from feedledger.plans import ingest
 from feedledger.sources.history import HistoryStore, kind_dir
 
@@ -225,3 +225,14 @@ def test_a_good_file_without_records_still_has_update_times(spark):
     rows = {r["file_id"]: r for r in records.file_update_times(files, records.classify_records(files, recs)).collect()}
     assert rows[1]["main_text"] == T and rows[1]["n_main"] == 1
     assert rows[2]["main_text"] is None and (rows[2]["n_main"], rows[2]["n_other"]) == (0, 0)
+
+
+def test_a_load_groups_only_samples_that_are_not_stored(spark, scratch, monkeypatch):
+    files, recs = _feed(spark)
+    store = HistoryStore(spark, f"{scratch}/history")
+    ingest.load_file(store, files, recs, 1, 1)
+    grouped, first_per_key = [], dedup.first_per_key
+    monkeypatch.setattr(dedup, "first_per_key", lambda rows, *args: grouped.append(rows.count()) or first_per_key(rows, *args))
+    assert ingest.load_file(store, files, recs, 2, 2)["inserted"] == 2
+    assert ingest.load_file(store, files, recs, 3, 3)["inserted"] == 0
+    assert grouped == [2, 0]
