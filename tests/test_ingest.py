@@ -236,3 +236,16 @@ def test_a_load_groups_only_samples_that_are_not_stored(spark, scratch, monkeypa
     assert ingest.load_file(store, files, recs, 2, 2)["inserted"] == 2
     assert ingest.load_file(store, files, recs, 3, 3)["inserted"] == 0
     assert grouped == [2, 0]
+
+
+def test_large_and_small_files_load_alike(spark, scratch, monkeypatch):
+    files, recs = _feed(spark)
+    stores = []
+    for most in (ingest.BROADCAST_MAX_ROWS, 0):
+        monkeypatch.setattr(ingest, "BROADCAST_MAX_ROWS", most)
+        stores.append(HistoryStore(spark, f"{scratch}/history-{most}"))
+        for k in (1, 2, 3):
+            ingest.load_file(stores[-1], files, recs, k, k)
+    for read in (HistoryStore.read, HistoryStore.read_counts, HistoryStore.read_rejects):
+        small, large = (sorted(map(str, read(s).collect())) for s in stores)
+        assert small == large

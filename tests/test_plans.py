@@ -3,7 +3,9 @@
 import re
 
 import pytest
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
+from feedledger import spec
 from feedledger.operators import dedup
 from feedledger.plans import table_jobs
 from feedledger.sources.history import HistoryStore
@@ -78,3 +80,19 @@ def test_tasks_get_a_bounded_number_of_samples(spark, small_dir, monkeypatch, na
     monkeypatch.setattr(dedup, "ROWS_PER_TASK", 100)
     plan = _plan(getattr(table_jobs, name)(spark, small_dir))
     assert int(re.search(r", (\d+)\), REPARTITION_BY_NUM", plan).group(1)) > 50
+
+
+def test_new_samples_of_a_file_take_one_shuffle_and_no_sort(spark, small_dir):
+    history = spark.read.parquet(f"{small_dir}/sample_history.parquet")
+    rows = [r.asDict() for r in history.limit(50).collect()]
+    new = [r | {"site_name": f"{r['site_name']} (new)"} for r in rows[:20]]
+    samples = [r | {"record_no": k, "rejected": None} for k, r in enumerate(new + rows[20:])]
+    later = [r | {"record_no": r["record_no"] + 50, "poll_timestamp": 0} for r in samples]
+    rejects = [samples[0] | dict.fromkeys(spec.KEY) | {"rejected": text} for text in ("a", "b")]
+    schema = StructType([*history.schema.fields, StructField("record_no", LongType()), StructField("rejected", StringType())])
+    found = dedup.first_unstored(spark.createDataFrame(later + samples + rejects, schema), history, "rejected")
+    plan = _plan(found)
+    assert plan.count("Exchange hashpartitioning") == 1 and "Sort" not in plan and "Join" not in plan
+    stored = found.where("rejected is null").select(*history.columns).collect()
+    assert sorted(map(tuple, stored)) == sorted(tuple(r[c] for c in history.columns) for r in new)
+    assert sorted(r.rejected for r in found.where("rejected is not null").collect()) == ["a", "b"]
