@@ -5,10 +5,9 @@ sets are one class at once. Consistent weighted samples of the others are banded
 share a band are compared by their exact weighted Jaccard similarity, and linked documents form
 classes.
 
-The idf is 1 up to a share of ``FULL_WEIGHT_SHARE`` of the documents and falls from there. It
-takes weight from boilerplate that most of the corpus carries, but not from a group of copies
-that holds up to a third of all documents: its members would otherwise be told apart by their
-few edits.
+The idf is 1 up to a share of ``FULL_WEIGHT_SHARE`` of the documents and falls from there, which
+takes weight from boilerplate. A group of near copies counts as about one document: its text would
+otherwise pass for boilerplate, and its members would be told apart by their few edits.
 """
 
 from __future__ import annotations
@@ -28,9 +27,9 @@ from feedledger.llm.wordhash import LETTERS_DIGITS, chunks, hashed_words, mix, s
 
 WIDTH = 5
 BANDS, BAND_SAMPLES = 12, 4
-FULL_WEIGHT_SHARE = 1 / 3
+FULL_WEIGHT_SHARE = 1 / 200
 LEADER_ROUNDS = 2
-BUCKETS = 1 << 14
+BUCKETS = 1 << 18
 # Larger bands are compared in blocks of documents, with so many shingles at a time.
 SMALL_BAND, BLOCK, COLUMNS = 16, 512, 4096
 
@@ -59,7 +58,7 @@ def _weighted_sets(texts: pa.Array):
 
 
 def common_shingles(texts: DataFrame) -> dict[int, float]:
-    """The idf of the shingles that over ``FULL_WEIGHT_SHARE`` of the documents have.
+    """The idf of the shingles that over ``FULL_WEIGHT_SHARE`` of the documents have, and two at least.
 
     At most (shingles of a mean document) / ``FULL_WEIGHT_SHARE`` shingles can be so common, which
     bounds the result. Shingles are first counted together in ``BUCKETS`` buckets. A bucket has at
@@ -78,7 +77,7 @@ def common_shingles(texts: DataFrame) -> dict[int, float]:
     texts = texts.select("text")
     sums = texts.mapInArrow(fill, "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n")).toPandas()
     docs = int(sums.n[sums.bucket == -1].sum())
-    least = FULL_WEIGHT_SHARE * docs
+    least = max(1, FULL_WEIGHT_SHARE * docs)
     full = np.zeros(BUCKETS, bool)
     full[sums.bucket[(sums.bucket >= 0) & (sums.n > least)]] = True
     if not full.any():
@@ -91,7 +90,7 @@ def common_shingles(texts: DataFrame) -> dict[int, float]:
             yield pa.RecordBatch.from_arrays([pa.array(values.view(np.int64)), pa.array(n)], ["shingle", "n"])
 
     counts = texts.mapInArrow(count, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
-    top = math.log(1 / FULL_WEIGHT_SHARE)
+    top = math.log(docs / least)
     return {r.shingle: max(0.05, math.log(docs / r.n) / top) for r in counts.where(F.col("n") > least).collect()}
 
 
@@ -156,6 +155,13 @@ def signatures(documents: DataFrame, common: dict[int, float]) -> DataFrame:
     return documents.select("doc_id", "text").mapInArrow(sign, "doc_id long, whole long, bands array<long>")
 
 
+def first_of_copies(signed: DataFrame) -> DataFrame:
+    """The ids of documents that share no band with one of a lesser id: about one of each group of near copies."""
+    banded = signed.where("whole is not null").select("doc_id", F.posexplode("bands").alias("band", "key"))
+    led = banded.groupBy("band", "key").agg(F.min("doc_id").alias("doc_id")).groupBy("doc_id").agg(F.count(F.lit(1)).alias("n"))
+    return led.where(F.col("n") >= BANDS).select("doc_id")
+
+
 def _sets(documents: DataFrame, common: dict[int, float]) -> DataFrame:
     """Per document: 32-bit hashes of its shingles, one for each occurrence, and their weights.
 
@@ -275,8 +281,10 @@ def near_duplicate_classes(documents: DataFrame, threshold: float = 0.8) -> Data
     meet, small bands are compared pair by pair and large ones in blocks.
     """
     documents = documents.where("doc_id is not null").select("doc_id", "text")
-    common = common_shingles(documents)
-    signed = stored(signatures(documents, common), "signatures")
+    signed = stored(signatures(documents, {}), "signatures")
+    common = common_shingles(documents.join(first_of_copies(signed), "doc_id", "left_semi"))
+    if common:
+        signed = stored(signatures(documents, common), "signatures")
     wordless = signed.where("whole is null").select("doc_id", F.col("doc_id").alias("first_id"))
     exact = signed.where("whole is not null").groupBy("whole").agg(F.min("doc_id").alias("first_id"))
     firsts = signed.join(exact.select(F.col("first_id").alias("doc_id")).distinct(), "doc_id", "left_semi")

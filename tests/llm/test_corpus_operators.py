@@ -98,7 +98,26 @@ def test_common_shingles_are_counted_in_any_layout(spark):
     rows = [(k, " ".join(_words(Random(k), "en", 30)) + (f" {line}" if k % 4 else "")) for k in range(40)]
     texts = spark.createDataFrame(rows, "doc_id long, text string")
     found = [near_duplicates.common_shingles(texts.repartition(n)) for n in (1, 40)]
-    assert found[0] == found[1] and list(found[0].values()) == pytest.approx([math.log(4 / 3) / math.log(3)] * 2)
+    shingles = lambda words: {tuple(words[k : k + 5]) for k in range(len(words) - 4)}
+    counts = Counter(s for _, text in rows for s in shingles(text.lower().split()))
+    expected = sorted(math.log(40 / n) / math.log(40) for n in counts.values() if n > 1)
+    assert found[0] == found[1] and sorted(found[0].values()) == pytest.approx(expected)
+    assert expected[:2] == pytest.approx([math.log(4 / 3) / math.log(40)] * 2)
+
+
+def test_boilerplate_loses_weight_but_a_group_of_copies_keeps_it(spark):
+    """Two texts that share a notice found in many others aren't near duplicates; copies with an edit are, however many."""
+    notice = " ".join(_words(Random(-1), "en", 200))
+    texts = [f"{' '.join(_words(Random(k), 'en', 20 if k < 2 else 400))} {notice}" for k in range(32)]
+    texts += [" ".join(_words(Random(k), "en", 220)) for k in range(32, 60)]
+    copied = _words(Random(60), "en", 200)
+    texts += [" ".join("changed" if i == 5 * k else w for i, w in enumerate(copied)) for k in range(40)]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    apart = near_duplicates.first_of_copies(near_duplicates.signatures(rows, {})).count()
+    found = {r.doc_id: r.class_id for r in near_duplicates.near_duplicate_classes(rows).collect()}
+    assert apart < 75
+    assert {found[k] for k in range(60, 100)} == {60}
+    assert (found[0], found[1]) == (0, 1)
 
 
 def test_language_model_counts_and_beats_word_frequencies(documents, texts, nothing):
