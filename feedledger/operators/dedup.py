@@ -49,17 +49,20 @@ def first_per_key(samples: DataFrame, order: Column, keys: list[str] = spec.KEY)
     return picked.select(*samples.columns)
 
 
-def first_of_files(samples: DataFrame, numbered: DataFrame, packed: bool) -> DataFrame:
+def first_of_files(samples: DataFrame, numbered: DataFrame, packed: bool, n_rows: int) -> DataFrame:
     """:func:`first_per_key` over landed files, ``numbered`` in landing order.
 
+    A file rarely repeats a key, so a task that reads part of one finds next to nothing to combine,
+    but would hold all its keys in memory. Samples, ``n_rows`` at most, are therefore dealt first.
+
     A packed order already tells a row's file and record number, and the file its poll time. Only
     the order, the value and the update time are aggregated and shuffled with the key then.
     """
     order = batch_order(packed)
     if not packed:
-        return first_per_key(samples, order)
+        return first_per_key(dealt(samples, spec.KEY, n_rows), order)
     values = [F.min_by(c, "_order").alias(c) for c in (spec.VALUE, spec.UPDATED)]
-    picked = samples.select(*spec.KEY, spec.VALUE, spec.UPDATED, order.alias("_order")).groupBy(*spec.KEY)
+    picked = dealt(samples.select(*spec.KEY, spec.VALUE, spec.UPDATED, order.alias("_order")), spec.KEY, n_rows).groupBy(*spec.KEY)
     placed = picked.agg(F.min("_order").alias("_order"), *values).select(
         "*",
         F.shiftright("_order", _RECORD_BITS).alias("load_order"),

@@ -254,12 +254,13 @@ def plan_backfill(store: HistoryStore, numbered: DataFrame, feed_records: DataFr
     _write_batches(staged_rejects.select("*", by_file), parts, "record_no", f"{work}/rejects")
     valid = join_small(staged_valid, numbered.select("file_id", "load_order"), "file_id")
     packed = dedup.packed_order_fits(its_records, numbered.count())
+    n_rows = its_records.count()
 
     failed: list[int] = []
     # The first rows per key are written once a round; the NaN check, the final rows and the counts
     # of failed files all read that copy instead of re-aggregating.
     rounds = [f"{work}/firsts-0"]
-    dedup.first_of_files(valid, numbered, packed).write.parquet(rounds[0])
+    dedup.first_of_files(valid, numbered, packed, n_rows).write.parquet(rounds[0])
     while True:
         firsts = spark.read.parquet(rounds[-1])
         fresh = firsts.join(history_keys, spec.KEY, "left_anti")
@@ -271,7 +272,7 @@ def plan_backfill(store: HistoryStore, numbered: DataFrame, feed_records: DataFr
         gone = F.col("file_id").isin(newly)
         others = valid.filter(~F.col("file_id").isin(failed)).join(firsts.filter(gone).select(*spec.KEY), spec.KEY, "left_semi")
         rounds.append(f"{work}/firsts-{len(rounds)}")
-        firsts.filter(~gone).unionByName(dedup.first_of_files(others, numbered, packed).select(*firsts.columns)).write.parquet(rounds[-1])
+        firsts.filter(~gone).unionByName(dedup.first_of_files(others, numbered, packed, n_rows).select(*firsts.columns)).write.parquet(rounds[-1])
 
     _write_batches(fresh.select(by_file, *spec.HISTORY_COLUMNS), parts, spec.SITE, f"{work}/rows")
     inserted = (
@@ -407,7 +408,7 @@ def first_per_key_all_files(files: DataFrame, feed_records: DataFrame) -> DataFr
     """The first sample per key over every landed file, in landing then record order."""
     numbered = with_landing_order(files)
     samples, packed = _numbered_samples(numbered, feed_records)
-    picked = dedup.first_of_files(samples, numbered, packed)
+    picked = dedup.first_of_files(samples, numbered, packed, feed_records.count())
     return picked.select(
         "file_id", "record_no", *spec.KEY, spec.VALUE, spec.UPDATED, spec.POLL
     )

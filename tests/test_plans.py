@@ -75,7 +75,7 @@ def test_landed_records_are_shuffled_by_key_once(spark, small_dir, name):
     assert not re.search(r"hashpartitioning\(file_id#\d+L?, sample_collection_date", plan)
 
 
-@pytest.mark.parametrize("name", ["batch_duplicates", "snapshot_diff"])
+@pytest.mark.parametrize("name", ["batch_duplicates", "snapshot_diff", "first_per_key", "new_rows"])
 def test_tasks_get_a_bounded_number_of_samples(spark, small_dir, monkeypatch, name):
     monkeypatch.setattr(dedup, "ROWS_PER_TASK", 100)
     plan = _plan(getattr(table_jobs, name)(spark, small_dir))
