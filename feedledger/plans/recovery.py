@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from feedledger import spec
 from feedledger.functions import csv_text, parsing
 from feedledger.operators import records
+from feedledger.plans import ingest
 from feedledger.sources.history import HistoryStore
 
 RECOVERED, KNOWN, LOST = "recovered", "known", "lost"
@@ -57,17 +58,20 @@ def read_again(files: DataFrame, rejected: DataFrame) -> DataFrame:
     return again.select(*records.sample_columns(), "usable")
 
 
-def repair_quarantine(store: HistoryStore, files: DataFrame, feed_records: DataFrame) -> DataFrame:
+def repair_quarantine(
+    store: HistoryStore, files: DataFrame, feed_records: DataFrame, read: ingest.ReadRecords | None = None
+) -> DataFrame:
     """Add what can be recovered of all rejected records to the history; one row per rejected record.
 
     ``outcome`` is ``recovered`` for a sample that was added, ``known`` if the history or an earlier
     recovered record has its key, and ``lost`` if a check still fails or the value is NaN; lost records have
     no sample columns and stay in quarantine. The samples are published as one batch. A second
-    run finds them in the history and adds none.
+    run finds them in the history and adds none. ``read`` has the files' records, if they were read before.
     """
     work = store.staging_dir("repair")
     spark = store.spark
-    records.quarantine_rejects(records.classify_records(files, feed_records)).write.parquet(f"{work}/rejected")
+    rejects = read.rejects if read else records.quarantine_rejects(records.classify_records(files, feed_records))
+    rejects.write.parquet(f"{work}/rejected")
     rejected = spark.read.parquet(f"{work}/rejected")
     again = read_again(files, rejected).join(files.select("file_id", "landed_at"), "file_id")
     usable = again.where("usable")

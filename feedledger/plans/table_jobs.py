@@ -331,8 +331,9 @@ def repair_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Load every landed file, then add the rejected samples whose format can be mended; what became of each."""
     files, recs = _landed(spark, folder)
     store = _store(spark, folder, "repaired-quarantine")
-    ingest.backfill_snapshots(store, files, recs)
-    return recovery.repair_quarantine(store, files, recs)
+    read = ingest.read_records(files, recs, new_work_dir(spark, "read-records"))
+    ingest.backfill_snapshots(store, files, recs, read)
+    return recovery.repair_quarantine(store, files, recs, read)
 
 
 def first_run(spark: SparkSession, folder: str) -> DataFrame:

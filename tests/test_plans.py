@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from feedledger import spec
-from feedledger.operators import dedup
+from feedledger.operators import dedup, records
 from feedledger.plans import table_jobs
 from feedledger.sources.history import HistoryStore
 
@@ -82,6 +82,14 @@ def test_tasks_get_a_bounded_number_of_samples(spark, small_dir, monkeypatch, na
     assert int(re.search(r", (\d+)\), REPARTITION_BY_NUM", plan).group(1)) > 50
 
 
+@pytest.mark.parametrize("name", ["repair_quarantine"])
+def test_records_are_read_once_for_a_load_and_what_follows(spark, small_dir, monkeypatch, name):
+    mended, classify = [], records.classify_records
+    monkeypatch.setattr(records, "classify_records", lambda files, rows, mend=None: mended.append(bool(mend)) or classify(files, rows, mend))
+    getattr(table_jobs, name)(spark, small_dir)
+    assert mended.count(False) == 1
+
+
 def test_new_samples_of_a_file_take_one_shuffle_and_no_sort(spark, small_dir):
     history = spark.read.parquet(f"{small_dir}/sample_history.parquet")
     rows = [r.asDict() for r in history.limit(50).collect()]
