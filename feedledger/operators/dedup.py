@@ -1,9 +1,9 @@
 """First write wins: choosing the first sample per key, and comparing batches with history.
 
 "First" follows batch order: files in landing order (``load_order``), then ``record_no``
-within a file. The choice is a grouped ``min_by`` on that order rather than a window, so it
-aggregates map-side before the shuffle: a key repeated in every snapshot (most keys are)
-crosses the network once per map partition, and a hot key cannot pile up in one task.
+within a file. The choice is a grouped ``min_by`` on that order rather than a window, so no
+task holds or sorts all rows of a key. Over many files, samples are dealt by key to tasks of
+bounded size before they are grouped.
 
 The order is packed into one ``long`` (``load_order * 2^32 + record_no``) so the aggregate
 stays a ``HashAggregate``; when the data would not fit that packing, an exact struct order
